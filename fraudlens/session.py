@@ -30,7 +30,7 @@ def build_session(app_name: str = "fraudlens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage intermediate tables write below this
@@ -42,13 +42,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if required:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return None
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh, unique folder for staged tables, on storage the cluster shares.
+
+    Below ``spark.checkpoint.dir`` when it is set, else below the session's
+    warehouse folder (``spark.sql.warehouse.dir``), which is also shared.
+    """
+    root = checkpoint_root(spark, required=False)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staging"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
