@@ -16,7 +16,7 @@ from fraudlens.functions import codes
 from fraudlens.functions.derived import acceleration, change_ratio, set_shift
 from fraudlens.operators import windows as W
 from fraudlens.operators.windows import WindowSpec
-from fraudlens.plans.common import (AMOUNT, AUTH, DECLINE, DEFAULT_RUN_DAY, H5, H6, SALE,
+from fraudlens.plans.common import (amount_col, is_auth, is_decline, DEFAULT_RUN_DAY, H5, H6, is_sale,
                                     auth_accounts, family_map, on_accounts, windowed_auths)
 
 FAMILY = "family_id"
@@ -40,15 +40,15 @@ def _run_specs(spark, root, run_day, specs, max_age=90, zero=True) -> DataFrame:
 # --- spec catalogue -------------------------------------------------------
 
 def window_total_specs():
-    return [WindowSpec("sale_count_{n}d", W.COUNT, H6, SALE),
-            WindowSpec("sale_amount_{n}d", W.SUM, H6, SALE, AMOUNT),
-            WindowSpec("decline_count_{n}d", W.COUNT, H6, DECLINE),
+    return [WindowSpec("sale_count_{n}d", W.COUNT, H6, is_sale()),
+            WindowSpec("sale_amount_{n}d", W.SUM, H6, is_sale(), amount_col()),
+            WindowSpec("decline_count_{n}d", W.COUNT, H6, is_decline()),
             WindowSpec("special_count_{n}d", W.COUNT, H6, F.col("outcome_code") == codes.SPECIAL_OUTCOME)]
 
 
 def sales_per_day_specs():
-    return [WindowSpec("sales_per_day_{n}d", W.RATE_COUNT, H5, SALE),
-            WindowSpec("sale_amount_per_day_{n}d", W.RATE_SUM, H5, SALE, AMOUNT)]
+    return [WindowSpec("sales_per_day_{n}d", W.RATE_COUNT, H5, is_sale()),
+            WindowSpec("sale_amount_per_day_{n}d", W.RATE_SUM, H5, is_sale(), amount_col())]
 
 
 def share_specs():
@@ -58,18 +58,18 @@ def share_specs():
                          & (F.col("merchant_country") != codes.HOME_COUNTRY), F.lit(False))
     out = []
     for name, pred in (("online", online), ("mode81", mode81), ("foreign", foreign)):
-        out.append(WindowSpec(name + "_count_share_{n}d", W.COUNT_SHARE, H5, pred, base=AUTH))
-        out.append(WindowSpec(name + "_amount_share_{n}d", W.SUM_SHARE, H5, pred, AMOUNT, base=AUTH))
+        out.append(WindowSpec(name + "_count_share_{n}d", W.COUNT_SHARE, H5, pred, base=is_auth()))
+        out.append(WindowSpec(name + "_amount_share_{n}d", W.SUM_SHARE, H5, pred, amount_col(), base=is_auth()))
     return out
 
 
 def ticket_specs():
-    return [WindowSpec("sale_mean_{n}d", W.MEAN, H5, SALE, AMOUNT),
-            WindowSpec("sale_std_{n}d", W.STD, H5, SALE, AMOUNT)]
+    return [WindowSpec("sale_mean_{n}d", W.MEAN, H5, is_sale(), amount_col()),
+            WindowSpec("sale_std_{n}d", W.STD, H5, is_sale(), amount_col())]
 
 
 def band_specs():
-    return [WindowSpec("sale_mean_{n}", W.MEAN, predicate=SALE, value=AMOUNT,
+    return [WindowSpec("sale_mean_{n}", W.MEAN, predicate=is_sale(), value=amount_col(),
                        bands=(("8_14", 8, 14), ("31_60", 31, 60)))]
 
 
@@ -77,7 +77,7 @@ def special_condition_specs():
     crypto = F.coalesce(F.trim("special_condition") == "7", F.lit(False))
     highrisk = codes.non_blank("special_condition")
     return [WindowSpec("crypto_count_{n}d", W.COUNT, (1, 7), crypto),
-            WindowSpec("crypto_amount_{n}d", W.SUM, (1, 7), crypto, AMOUNT),
+            WindowSpec("crypto_amount_{n}d", W.SUM, (1, 7), crypto, amount_col()),
             WindowSpec("highrisk_count_{n}d", W.COUNT, (1, 7), highrisk)]
 
 
@@ -90,30 +90,30 @@ def secure_ecommerce_specs():
               | F.coalesce(eci.isin("05", "06"), F.lit(False)))
     domestic = secure & F.coalesce(F.col("merchant_country") == codes.HOME_COUNTRY, F.lit(False))
     return [WindowSpec("attempt_count_{n}d", W.COUNT, (1,), attempt),
-            WindowSpec("attempt_amount_{n}d", W.SUM, (1,), attempt, AMOUNT),
+            WindowSpec("attempt_amount_{n}d", W.SUM, (1,), attempt, amount_col()),
             WindowSpec("domestic_secure_count_{n}d", W.COUNT, (1,), domestic),
-            WindowSpec("domestic_secure_amount_{n}d", W.SUM, (1,), domestic, AMOUNT)]
+            WindowSpec("domestic_secure_amount_{n}d", W.SUM, (1,), domestic, amount_col())]
 
 
 def verification_specs():
     cc = F.coalesce(F.col("card_code_result") == "1", F.lit(False))
     ad = F.coalesce(F.col("address_result") == "1", F.lit(False))
     return [WindowSpec("card_code_fail_count_{n}d", W.COUNT, H6, cc),
-            WindowSpec("card_code_fail_amount_{n}d", W.SUM, H6, cc, AMOUNT),
+            WindowSpec("card_code_fail_amount_{n}d", W.SUM, H6, cc, amount_col()),
             WindowSpec("address_fail_count_{n}d", W.COUNT, H6, ad),
-            WindowSpec("address_fail_amount_{n}d", W.SUM, H6, ad, AMOUNT)]
+            WindowSpec("address_fail_amount_{n}d", W.SUM, H6, ad, amount_col())]
 
 
 def watched_specs(watched_name: str = "streamly plus"):
-    watched = F.coalesce(F.lower(F.trim("merchant_name")) == watched_name, F.lit(False)) & AUTH
+    watched = F.coalesce(F.lower(F.trim("merchant_name")) == watched_name, F.lit(False)) & is_auth()
     return [WindowSpec("watched_count_{n}d", W.COUNT, H5, watched),
-            WindowSpec("watched_amount_{n}d", W.SUM, H5, watched, AMOUNT)]
+            WindowSpec("watched_amount_{n}d", W.SUM, H5, watched, amount_col())]
 
 
 def gibberish_specs(flag_col: str = "is_gibberish"):
     flagged = F.coalesce(F.col(flag_col), F.lit(False))
     return [WindowSpec("gibberish_count_{n}d", W.COUNT, H6, flagged),
-            WindowSpec("gibberish_amount_{n}d", W.SUM, H6, flagged, AMOUNT)]
+            WindowSpec("gibberish_amount_{n}d", W.SUM, H6, flagged, amount_col())]
 
 
 # --- jobs -----------------------------------------------------------------
@@ -169,9 +169,9 @@ def account_sale_variety(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 90)
     modes = W.distinct_in_windows(events, F.col("entry_mode"), H5, "distinct_entry_modes_{n}d", TOKEN,
-                                  predicate=SALE, entity_map=fmap, entity_key=FAMILY)
+                                  predicate=is_sale(), entity_map=fmap, entity_key=FAMILY)
     cats = W.distinct_in_windows(events, F.trim("merchant_category"), H5, "distinct_categories_{n}d",
-                                 TOKEN, predicate=SALE, entity_map=fmap, entity_key=FAMILY)
+                                 TOKEN, predicate=is_sale(), entity_map=fmap, entity_key=FAMILY)
     accounts = auth_accounts(spark, root, run_day, fmap)
     out = on_accounts(on_accounts(accounts, modes, _zero_cols(modes)), cats, _zero_cols(cats))
     return out
@@ -181,7 +181,7 @@ def account_daily_volatility(spark: SparkSession, root: str, run_day=DEFAULT_RUN
     """Deviation of daily sale count and amount over 30, 60 and 90 days, idle days as 0."""
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 90)
-    block = W.daily_volatility(events, AMOUNT, (30, 60, 90), TOKEN, predicate=SALE,
+    block = W.daily_volatility(events, amount_col(), (30, 60, 90), TOKEN, predicate=is_sale(),
                                entity_map=fmap, entity_key=FAMILY)
     return on_accounts(auth_accounts(spark, root, run_day, fmap), block)
 
@@ -190,7 +190,7 @@ def account_active_day_stats(spark: SparkSession, root: str, run_day=DEFAULT_RUN
     """Mean and deviation of the daily sale count over active days with ages 2-31."""
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 31)
-    block = W.active_day_stats(events, TOKEN, 2, 31, predicate=SALE, entity_map=fmap, entity_key=FAMILY)
+    block = W.active_day_stats(events, TOKEN, 2, 31, predicate=is_sale(), entity_map=fmap, entity_key=FAMILY)
     return on_accounts(auth_accounts(spark, root, run_day, fmap), block)
 
 
@@ -198,7 +198,7 @@ def account_new_merchant_amount(spark: SparkSession, root: str, run_day=DEFAULT_
     """Yesterday's amount at merchants the account had not used in the previous 90 days."""
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 91)
-    block = W.new_counterparty_amount(events, F.col("merchant_id"), AMOUNT, TOKEN, 90,
+    block = W.new_counterparty_amount(events, F.col("merchant_id"), amount_col(), TOKEN, 90,
                                       entity_map=fmap, entity_key=FAMILY)
     return on_accounts(auth_accounts(spark, root, run_day, fmap), block)
 
@@ -207,7 +207,7 @@ def account_top_country(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY)
     """Merchant countries with the largest amount yesterday (ties kept) and that amount."""
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 1)
-    block = W.top_values(events, F.col("merchant_country"), AMOUNT, (1,), TOKEN,
+    block = W.top_values(events, F.col("merchant_country"), amount_col(), (1,), TOKEN,
                          "top_countries_{n}d", "top_country_amount_{n}d", per_day=False,
                          entity_map=fmap, entity_key=FAMILY)
     return on_accounts(auth_accounts(spark, root, run_day, fmap), block)
@@ -218,7 +218,7 @@ def account_top_merchant_category(spark: SparkSession, root: str, run_day=DEFAUL
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 90)
     cat = F.when(codes.non_blank("merchant_category"), F.trim("merchant_category"))
-    block = W.top_values(events, cat, AMOUNT, H5, TOKEN, "top_mcc_{n}d", "top_mcc_amount_per_day_{n}d",
+    block = W.top_values(events, cat, amount_col(), H5, TOKEN, "top_mcc_{n}d", "top_mcc_amount_per_day_{n}d",
                          entity_map=fmap, entity_key=FAMILY)
     return on_accounts(auth_accounts(spark, root, run_day, fmap), block)
 
@@ -229,7 +229,7 @@ def account_top_entry_mode(spark: SparkSession, root: str, run_day=DEFAULT_RUN_D
     fmap = family_map(spark, root)
     events = windowed_auths(spark, root, run_day, 90)
     mode = F.when(F.col("entry_mode").isin(list(allowed)), F.col("entry_mode"))
-    block = W.top_values(events, mode, AMOUNT, H5, TOKEN, "top_entry_modes_{n}d",
+    block = W.top_values(events, mode, amount_col(), H5, TOKEN, "top_entry_modes_{n}d",
                          "top_entry_mode_amount_per_day_{n}d", entity_map=fmap, entity_key=FAMILY)
     return on_accounts(auth_accounts(spark, root, run_day, fmap), block)
 
@@ -243,7 +243,7 @@ def account_spend_change_ratio(spark: SparkSession, root: str, run_day=DEFAULT_R
 
 def account_spend_acceleration(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY) -> DataFrame:
     """7-day and 30-day mean sale minus the mean of the earlier age bands."""
-    specs = [WindowSpec("sale_mean_{n}d", W.MEAN, (7, 30), SALE, AMOUNT)] + band_specs()
+    specs = [WindowSpec("sale_mean_{n}d", W.MEAN, (7, 30), is_sale(), amount_col())] + band_specs()
     m = _run_specs(spark, root, run_day, specs, zero=False)
     return m.select(FAMILY, acceleration("sale_mean_7d", "sale_mean_8_14").alias("accel_7d"),
                     acceleration("sale_mean_30d", "sale_mean_31_60").alias("accel_30d"))

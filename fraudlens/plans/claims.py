@@ -17,7 +17,7 @@ from fraudlens.operators import claims as C
 from fraudlens.operators import identity
 from fraudlens.operators import windows as W
 from fraudlens.operators.windows import WindowSpec
-from fraudlens.plans.common import AMOUNT, AUTH, DEFAULT_RUN_DAY, H5, family_map, feed, windowed_auths
+from fraudlens.plans.common import amount_col, is_auth, DEFAULT_RUN_DAY, H5, family_map, feed, windowed_auths
 
 CLAIM_COLUMNS = ("case_id", "card_token", "family_id", "modified_ts", "queue_group", "loss_type",
                  "reported_date", "open_ts", "close_ts", "reopen_ts", "gross", "net")
@@ -62,9 +62,9 @@ def prefix6_claim_windows(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DA
 
 def prefix6_activity_load(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY) -> DataFrame:
     """Per 6-digit prefix: authorization count and amount over five windows, all merchants."""
-    events = windowed_auths(spark, root, run_day, 90).where(AUTH).withColumn(
+    events = windowed_auths(spark, root, run_day, 90).where(is_auth()).withColumn(
         "prefix6", codes.card_prefix("card_number", 6))
-    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=AMOUNT)]
+    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col())]
     return W.aggregate_windows(events, specs, "prefix6")
 
 
@@ -83,12 +83,12 @@ def account_peer_prefix_features(spark: SparkSession, root: str, run_day=DEFAULT
 # --- risk tables ----------------------------------------------------------
 
 def _auth_grain_side(spark, root, run_day, grain_exprs: dict) -> DataFrame:
-    events = windowed_auths(spark, root, run_day, 90).where(AUTH & codes.non_blank("merchant_id"))
+    events = windowed_auths(spark, root, run_day, 90).where(is_auth() & codes.non_blank("merchant_id"))
     for name, expr in grain_exprs.items():
         events = events.withColumn(name, expr)
     for name in grain_exprs:
         events = events.where(codes.non_blank(name))
-    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=AMOUNT)]
+    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col())]
     return W.aggregate_windows(events, specs, list(grain_exprs))
 
 

@@ -24,10 +24,25 @@ DEFAULT_RUN_DAY = dt.date(2024, 6, 1)
 H5 = (1, 7, 30, 60, 90)
 H6 = (1, 2, 7, 30, 60, 90)
 
-SALE = F.col("outcome_code").isin(list(codes.SALE_CODES))
-DECLINE = F.col("outcome_code").isin(list(codes.DECLINE_CODES))
-AUTH = F.col("outcome_code").isin(list(codes.AUTH_CODES))
-AMOUNT = F.col("amount")
+
+
+def is_sale():
+    """Sale: an approved authorization (trimmed outcome code)."""
+    return F.col("outcome_code").isin(list(codes.SALE_CODES))
+
+
+def is_decline():
+    """Decline: a refused authorization."""
+    return F.col("outcome_code").isin(list(codes.DECLINE_CODES))
+
+
+def is_auth():
+    """Authorization: a sale or a decline."""
+    return F.col("outcome_code").isin(list(codes.AUTH_CODES))
+
+
+def amount_col():
+    return F.col("amount")
 
 
 def feed(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fraudlens.operators import identity
 from fraudlens.operators import reconcile
 from fraudlens.operators import windows as W
 from fraudlens.operators.windows import WindowSpec
-from fraudlens.plans.common import AMOUNT, DEFAULT_RUN_DAY, SALE, feed, windowed_auths
+from fraudlens.plans.common import amount_col, DEFAULT_RUN_DAY, is_sale, feed, windowed_auths
 from fraudlens.sources.sinks import write_snapshot
 from fraudlens.sources.tables import latest_snapshot
 
@@ -38,14 +38,14 @@ def customer_profile_values(spark: SparkSession, root: str, run_day=DEFAULT_RUN_
     foreign use yesterday, and active-day statistics (missing numbers 0, foreign N)."""
     tmap = identity.token_customers(feed(spark, root, "card_tokens"), feed(spark, root, "customer_matches"))
     events = windowed_auths(spark, root, run_day, 31)
-    foreign = (SALE & F.coalesce(F.col("merchant_country") != codes.HOME_COUNTRY, F.lit(False))
+    foreign = (is_sale() & F.coalesce(F.col("merchant_country") != codes.HOME_COUNTRY, F.lit(False))
                & F.coalesce(F.col("strategy") != exempt_strategy, F.lit(True)))
-    specs = [WindowSpec("amount_mean_{n}d", W.MEAN, (30,), SALE, AMOUNT),
-             WindowSpec("amount_std_{n}d", W.STD, (30,), SALE, AMOUNT),
-             WindowSpec("count_{n}d", W.COUNT, (30, 1), SALE),
+    specs = [WindowSpec("amount_mean_{n}d", W.MEAN, (30,), is_sale(), amount_col()),
+             WindowSpec("amount_std_{n}d", W.STD, (30,), is_sale(), amount_col()),
+             WindowSpec("count_{n}d", W.COUNT, (30, 1), is_sale()),
              WindowSpec("foreign_{n}d", W.COUNT, (1,), foreign)]
     block = W.aggregate_windows(events, specs, "card_token", entity_map=tmap, entity_key="customer_id")
-    active = W.active_day_stats(events, "card_token", 2, 31, predicate=SALE, entity_map=tmap,
+    active = W.active_day_stats(events, "card_token", 2, 31, predicate=is_sale(), entity_map=tmap,
                                 entity_key="customer_id", mean_name="daily_count_mean_30d",
                                 std_name="daily_count_std_30d")
     custs = identity.card_customers(feed(spark, root, "customer_matches")).select("customer_id").distinct()
