@@ -78,3 +78,27 @@ def assert_matches_sql(df, sql: str, root: str, key, max_report: int = 5):
                 bad.append((k, c, a, b))
     assert not bad, f"{len(bad)} cells differ, e.g. {bad[:max_report]}"
     return len(srows)
+
+
+def _sort_key(row):
+    out = []
+    for v in row:
+        v = _norm(v)
+        if isinstance(v, float):
+            v = round(v, 6)
+        out.append((v is None, str(v)))
+    return out
+
+
+def assert_same_rows_sql(df, sql: str, root: str, max_report: int = 5):
+    """Keyless comparison: the same multiset of rows (numbers within a relative 1e-6)."""
+    con = duck(root)
+    res = con.execute(sql)
+    dcols = [d[0] for d in res.description]
+    drows = sorted(res.fetchall(), key=_sort_key)
+    assert df.columns == dcols, f"columns differ:\n spark {df.columns}\n sql   {dcols}"
+    srows = sorted([tuple(r) for r in df.collect()], key=_sort_key)
+    assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} sql {len(drows)}"
+    bad = [(a, b) for a, b in zip(srows, drows) if not all(_same(x, y) for x, y in zip(a, b))]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"
+    return len(srows)
