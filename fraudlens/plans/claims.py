@@ -60,17 +60,23 @@ def prefix6_claim_windows(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DA
     return C.claim_windows(keyed, "prefix6", run_day, H5)
 
 
-def prefix6_activity_load(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY) -> DataFrame:
-    """Per 6-digit prefix: authorization count and amount over five windows, all merchants."""
-    events = windowed_auths(spark, root, run_day, 90).where(is_auth()).withColumn(
+def prefix6_activity_load(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY,
+                          events: DataFrame | None = None) -> DataFrame:
+    """Per 6-digit prefix: authorization count and amount over five windows, all merchants.
+
+    ``events`` may pass already prepared replay-free windowed authorizations.
+    """
+    events = events if events is not None else windowed_auths(spark, root, run_day, 90)
+    events = events.where(is_auth() & (F.col("age") <= 90)).withColumn(
         "prefix6", codes.card_prefix("card_number", 6))
     specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col())]
     return W.aggregate_windows(events, specs, "prefix6")
 
 
-def account_peer_prefix_features(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY) -> DataFrame:
+def account_peer_prefix_features(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY,
+                                 events: DataFrame | None = None) -> DataFrame:
     """Prefix-level activity and claim features copied onto each family by its card prefix."""
-    act = prefix6_activity_load(spark, root, run_day).select(
+    act = prefix6_activity_load(spark, root, run_day, events).select(
         "prefix6", *[F.col(f"auth_count_{n}d").alias(f"prefix_auth_count_{n}d") for n in H5],
         *[F.col(f"auth_amount_{n}d").alias(f"prefix_auth_amount_{n}d") for n in H5])
     clm = prefix6_claim_windows(spark, root, run_day).select(
