@@ -103,8 +103,8 @@ def lifetime_auths(spark: SparkSession, root: str, loaded_before=None, loaded_fr
 
     Copies loaded on or after ``loaded_before`` cannot change which rows
     qualify, so they are filtered out before the de-duplicating shuffle. A
-    lower bound needs the earlier copies: rows of the range are kept only when
-    no identical row was loaded before it (a null-safe anti join).
+    lower bound needs the earlier copies: a row of the range counts only when
+    no identical row was loaded before it.
     """
     rows = clean.normalize_auth_columns(feed(spark, root, "card_auths"), keep_event_date=False)
     if loaded_before is not None:
@@ -112,9 +112,12 @@ def lifetime_auths(spark: SparkSession, root: str, loaded_before=None, loaded_fr
     if loaded_from is None:
         return clean.drop_replays(rows)
     start = F.lit(as_date(loaded_from))
-    recent = clean.drop_replays(rows.where(F.col("load_date") >= start))
-    earlier = rows.where(F.col("load_date") < start).drop("load_date")
-    return clean.anti_join_all(recent, earlier, exclude=("load_date",))
+    # Every copy of a row in the range shares its trace id, so the rows sharing a
+    # trace id with the range are all that decide which range rows are first
+    # loads: one narrow semi join, then the usual replay removal on that subset.
+    ids = rows.where(F.col("load_date") >= start).select(F.col("auth_id").alias("_id")).distinct()
+    candidates = rows.join(ids, rows["auth_id"].eqNullSafe(ids["_id"]), "left_semi")
+    return clean.drop_replays(candidates).where(F.col("load_date") >= start)
 
 
 def window(age_col: str, n: int):
