@@ -25,6 +25,8 @@ def duck(root: str):
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return [_norm(x) for x in v.values()]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
