@@ -14,7 +14,7 @@ from fraudlens.operators import reconcile
 from fraudlens.operators import windows as W
 from fraudlens.operators.windows import WindowSpec
 from fraudlens.plans.common import amount_col, DEFAULT_RUN_DAY, is_sale, feed, windowed_auths
-from fraudlens.sources.sinks import write_snapshot
+from fraudlens.sources.sinks import write_jdbc, write_snapshot
 from fraudlens.sources.tables import latest_snapshot
 
 PROFILE_VALUES = ("amount_mean_30d", "amount_std_30d", "daily_count_mean_30d", "daily_count_std_30d",
@@ -94,11 +94,14 @@ def publish_profile(snapshots: DataFrame, key: str, sample: int = 20):
 
 
 def customer_profile_publish(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY,
-                             snapshot_path: str | None = None, key: str | None = None) -> DataFrame:
+                             snapshot_path: str | None = None, key: str | None = None,
+                             jdbc_url: str | None = None, table: str = "customer_profile",
+                             properties: dict | None = None) -> DataFrame:
     """Rows of the newest profile snapshot as published to the serving table.
 
     Reads the snapshot table at ``snapshot_path``; without one, the run day's
-    profile is staged as that table below the shared checkpoint folder.
+    profile is staged as that table below the shared checkpoint folder. With
+    ``jdbc_url`` the serving table is truncated and reloaded in batches.
     """
     from fraudlens.session import scratch_path
     if snapshot_path is None:
@@ -106,4 +109,6 @@ def customer_profile_publish(spark: SparkSession, root: str, run_day=DEFAULT_RUN
         write_customer_profile(spark, root, snapshot_path, run_day)
     snaps = spark.read.parquet(snapshot_path)
     out, _, _ = publish_profile(snaps, protection_key(spark, key))
+    if jdbc_url:
+        write_jdbc(out, jdbc_url, table, properties)
     return out

@@ -55,12 +55,13 @@ def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame
 
 
 def schema_from_names(columns, type_rules=None, default=T.StringType()) -> T.StructType:
-    """Struct type from a list of names; ``type_rules`` maps a name suffix or name to a type.
+    """Struct type from a list of names; ``type_rules`` maps a name, or ``*suffix``, to a type.
 
     Names not matched by a rule keep the default string type, which preserves
     leading zeros of codes and identifiers.
     """
-    rules = dict(type_rules or {})
+    rules = {k: (T._parse_datatype_string(v) if isinstance(v, str) else v)
+             for k, v in dict(type_rules or {}).items()}
     fields = []
     for name in columns:
         dtype = rules.get(name)
