@@ -19,6 +19,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int) -> dict:
+    """Settings for a large cluster, sized from its cores and the bytes a job reads.
+
+    Shuffles start with enough partitions for about 128 MB each (at least
+    three waves of tasks) and adaptive execution coalesces small ones at run
+    time; scans split files into 256 MB slices.
+    """
+    partitions = max(3 * total_cores, input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    }
+
+
 def build_session(app_name: str = "fraudlens", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
