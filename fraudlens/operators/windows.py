@@ -323,3 +323,107 @@ def last_n(events: DataFrame, key, order_cols, fields, n: int = 10,
     entry = F.struct(sort_key.alias("_k"), F.struct(*[F.col(f) for f in fields]).alias("_e"))
     packed = top.groupBy(*keys).agg(F.sort_array(F.collect_list(entry), asc=False).alias("_l"))
     return packed.select(*keys, F.transform("_l", lambda x: x["_e"]).alias(name))
+
+
+def category_partials(events: DataFrame, kinds: dict, amount: Column, windows, key, age_col: str = "age",
+                      distinct_predicate: Column | None = None, entity_map: DataFrame | None = None,
+                      entity_key=None) -> DataFrame:
+    """One pass for several categorical features: per (key, kind, value), the youngest age of a row
+    matching ``distinct_predicate`` and the amount total of each window.
+
+    ``kinds`` maps a kind name to its value expression (null values are
+    skipped). Each fact row is expanded to one row per kind, so a single
+    shuffle serves every kind; :func:`distinct_from_partials` and
+    :func:`top_from_partials` then read the result.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    age = F.col(age_col)
+    top = max(windows)
+    dp = distinct_predicate if distinct_predicate is not None else _true()
+    kv = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), v.cast("string").alias("value"))
+                             for k, v in kinds.items()]))
+    rows = (events.where(in_window(age, top))
+            .select(*keys, age.alias("_age"), F.coalesce(amount, F.lit(0)).alias("_amt"), dp.alias("_dp"),
+                    kv.alias("_kv"))
+            .select(*keys, "_age", "_amt", "_dp", F.col("_kv.kind").alias("kind"), F.col("_kv.value").alias("value"))
+            .where(F.col("value").isNotNull()))
+    per = rows.groupBy(*keys, "kind", "value").agg(
+        F.min(F.when(F.col("_dp"), F.col("_age"))).alias("_match_age"),
+        *[F.sum(F.when(F.col("_age") <= n, F.col("_amt"))).alias(f"_t{n}") for n in windows])
+    if entity_map is not None:
+        ekeys = [entity_key] if isinstance(entity_key, str) else list(entity_key)
+        per = (per.join(entity_map, keys).groupBy(*ekeys, "kind", "value")
+               .agg(F.min("_match_age").alias("_match_age"), *[F.sum(f"_t{n}").alias(f"_t{n}") for n in windows]))
+    return per
+
+
+def distinct_from_partials(per: DataFrame, key, kind: str, windows, name: str) -> DataFrame:
+    """Distinct non-blank values of one kind whose youngest matching age falls in each window."""
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = per.where((F.col("kind") == kind) & (F.trim("value") != ""))
+    return rows.groupBy(*keys).agg(*[F.count_if(F.col("_match_age") <= n).alias(name.format(n=n))
+                                     for n in windows])
+
+
+def top_from_partials(per: DataFrame, key, kind: str, windows, list_name: str, amount_name: str,
+                      per_day: bool = True, allowed=None, amount_type: str = "decimal(29,2)") -> DataFrame:
+    """Values of one kind tied for the largest window total (sorted), and that total (or per day)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = per.where(F.col("kind") == kind)
+    if allowed is not None:
+        rows = rows.where(F.col("value").isin(list(allowed)))
+    w = Window.partitionBy(*keys)
+    rows = rows.select(*keys, "value", *[F.col(f"_t{n}") for n in windows],
+                       *[F.max(f"_t{n}").over(w).alias(f"_m{n}") for n in windows])
+    aggs = []
+    for n in windows:
+        aggs.append(F.sort_array(F.collect_list(F.when(F.col(f"_t{n}") == F.col(f"_m{n}"), F.col("value"))))
+                    .alias(f"_l{n}"))
+        aggs.append(F.max(f"_m{n}").alias(f"_a{n}"))
+    g = rows.groupBy(*keys).agg(*aggs)
+    outs = []
+    for n in windows:
+        outs.append(F.when(F.size(f"_l{n}") > 0, F.col(f"_l{n}")).alias(list_name.format(n=n)))
+        a = F.col(f"_a{n}")
+        outs.append(((a.cast("double") / F.lit(float(n))) if per_day else a.cast(amount_type))
+                    .alias(amount_name.format(n=n)))
+    return g.select(*keys, *outs)
+
+
+def daily_stats(events: DataFrame, amount: Column, vol_windows, key, active_range=(2, 31), age_col: str = "age",
+                predicate: Column | None = None, entity_map: DataFrame | None = None, entity_key=None) -> DataFrame:
+    """Daily volatility (idle days as 0) and active-day count statistics from one daily aggregate."""
+    keys = [key] if isinstance(key, str) else list(key)
+    p = predicate if predicate is not None else _true()
+    age = F.col(age_col)
+    lo, hi = active_range
+    top = max(max(vol_windows), hi)
+    daily = (events.where(p & in_window(age, top)).groupBy(*keys, age.alias("_age"))
+             .agg(F.count(F.lit(1)).alias("_c"), F.sum(F.coalesce(amount, F.lit(0))).alias("_a")))
+    if entity_map is not None:
+        ekeys = [entity_key] if isinstance(entity_key, str) else list(entity_key)
+        daily = (daily.join(entity_map, keys).groupBy(*ekeys, "_age")
+                 .agg(F.sum("_c").alias("_c"), F.sum("_a").alias("_a")))
+        keys = ekeys
+    c, a, d = F.col("_c"), F.col("_a"), F.col("_age")
+    act = (d >= lo) & (d <= hi)
+    aggs = []
+    for n in vol_windows:
+        w = d <= n
+        aggs += [F.sum(F.when(w, c)).alias(f"_c1_{n}"), F.sum(F.when(w, c * c)).alias(f"_c2_{n}"),
+                 F.sum(F.when(w, a)).alias(f"_a1_{n}"), F.sum(F.when(w, a * a)).alias(f"_a2_{n}")]
+    aggs += [F.count_if(act).alias("_an"), F.sum(F.when(act, c)).alias("_as"),
+             F.sum(F.when(act, c * c)).alias("_aq")]
+    g = daily.groupBy(*keys).agg(*aggs)
+
+    def dev(s1, s2, n):
+        return F.when(F.col(s1).isNotNull(), F.sqrt(F.greatest(
+            (F.lit(n) * F.col(s2) - F.col(s1) * F.col(s1)).cast("double"), F.lit(0.0))) / F.lit(float(n)))
+
+    an = F.col("_an")
+    return g.select(*keys,
+                    *[dev(f"_c1_{n}", f"_c2_{n}", n).alias(f"daily_count_std_{n}d") for n in vol_windows],
+                    *[dev(f"_a1_{n}", f"_a2_{n}", n).alias(f"daily_amount_std_{n}d") for n in vol_windows],
+                    F.when(an > 0, F.col("_as").cast("double") / an).alias("active_day_count_mean"),
+                    F.when(an > 0, F.sqrt(F.greatest((an * F.col("_aq") - F.col("_as") * F.col("_as")).cast("double"),
+                                                     F.lit(0.0))) / an).alias("active_day_count_std"))
