@@ -78,3 +78,20 @@ def test_profile_publish_to_database(spark, sf001):
     restored = served.select(unprotect(F.col(cols["protected_card_id"]), key).alias("card_id"))
     direct = customer.customer_profile_30d_load(spark, sf001).select("card_id")
     assert restored.exceptAll(direct).count() == 0
+
+
+def test_table_loads_round_trip(spark, sf001):
+    from fraudlens.plans import loads
+    base = tempfile.mkdtemp(prefix="loads-")
+    c = loads.load_claims(spark, sf001, f"{base}/claims")
+    t = loads.load_claim_transactions(spark, sf001, f"{base}/claims", f"{base}/claim_txns")
+    assert c.count() > 0 and t.select("case_id").join(
+        c.selectExpr("trim(case_id) AS case_id"), "case_id", "left_anti").count() == 0
+    risk = loads.load_risk_tables(spark, sf001, f"{base}/risk")
+    assert set(risk) == set(loads.RISK_TABLES) and all(df.count() > 0 for df in risk.values())
+    before = risk["merchant_risk"].count()
+    again = loads.load_risk_tables(spark, sf001, f"{base}/risk")
+    assert again["merchant_risk"].count() == before
+    scores = loads.load_name_scores(spark, sf001, f"{base}/model", f"{base}/names")
+    assert spark.read.parquet(f"{base}/model").count() == 729 and scores.count() > 0
+    assert loads.load_customer_losses(spark, sf001, f"{base}/losses").count() > 0
