@@ -52,6 +52,24 @@ class WindowSpec:
     base: Column | None = None
     bands: tuple = field(default=())
     amount_type: str = "decimal(29,2)"
+    scale: int = 0
+
+    def _units(self) -> Column:
+        """The measured value in integer units of its last decimal place (cents for scale 2).
+
+        Sums of such longs are exact and much cheaper than wide-decimal sums;
+        overflow raises instead of wrapping.
+        """
+        if self.scale:
+            return (self.value * F.lit(10 ** self.scale)).cast("bigint")
+        return self.value
+
+    def _from_units(self, col: Column, as_double: bool = False) -> Column:
+        if not self.scale:
+            return col.cast("double") if as_double else col
+        if as_double:
+            return col.cast("double") / F.lit(float(10 ** self.scale))
+        return (col.cast("decimal(38,0)") / F.lit(10 ** self.scale)).cast(self.amount_type)
 
     def _ranges(self):
         if self.bands:
@@ -74,20 +92,21 @@ class WindowSpec:
             if m in (COUNT, RATE_COUNT):
                 cols.append(F.count_if(cond).alias(stem + "_c"))
             elif m in (SUM, RATE_SUM):
-                cols.append(F.sum(F.when(cond, F.coalesce(self.value, F.lit(0)))).alias(stem + "_s"))
+                cols.append(F.sum(F.when(cond, F.coalesce(self._units(), F.lit(0)))).alias(stem + "_s"))
             elif m in (MEAN, STD):
-                v = F.when(cond, self.value)
+                v = F.when(cond, self._units())
                 cols.append(F.count(v).alias(stem + "_n"))
                 cols.append(F.sum(v).alias(stem + "_s"))
                 if m == STD:
-                    cols.append(F.sum(v * v).alias(stem + "_q"))
+                    exact = v.cast("decimal(38,0)") if self.scale else v
+                    cols.append(F.sum(exact * exact).alias(stem + "_q"))
             elif m == COUNT_SHARE:
                 b = in_window(age, hi, lo) & self.base
                 cols.append(F.count_if(b).alias(stem + "_b"))
                 cols.append(F.count_if(b & self.predicate).alias(stem + "_c"))
             elif m == SUM_SHARE:
                 base_cond = in_window(age, hi, lo) & self.base
-                amt = F.coalesce(self.value, F.lit(0))
+                amt = F.coalesce(self._units(), F.lit(0))
                 cols.append(F.sum(F.when(base_cond, amt)).alias(stem + "_b"))
                 cols.append(F.sum(F.when(base_cond & self.predicate, amt)).alias(stem + "_s"))
             else:
@@ -103,18 +122,22 @@ class WindowSpec:
             if m == COUNT:
                 out.append(F.coalesce(F.col(p + "_c"), F.lit(0)).cast("bigint").alias(name))
             elif m == SUM:
-                out.append(F.coalesce(F.col(p + "_s"), F.lit(0)).cast(self.amount_type).alias(name))
+                out.append(F.coalesce(self._from_units(F.col(p + "_s")), F.lit(0)).cast(self.amount_type)
+                           .alias(name))
             elif m == RATE_COUNT:
                 out.append((F.coalesce(F.col(p + "_c"), F.lit(0)).cast("double") / F.lit(float(hi))).alias(name))
             elif m == RATE_SUM:
-                out.append((F.coalesce(F.col(p + "_s"), F.lit(0)).cast("double") / F.lit(float(hi))).alias(name))
+                out.append((F.coalesce(self._from_units(F.col(p + "_s"), True), F.lit(0.0))
+                            / F.lit(float(hi))).alias(name))
             elif m == MEAN:
                 n = F.col(p + "_n")
-                out.append(F.when(n > 0, F.col(p + "_s").cast("double") / n).alias(name))
+                out.append(F.when(n > 0, self._from_units(F.col(p + "_s"), True) / n).alias(name))
             elif m == STD:
                 n, s, q = F.col(p + "_n"), F.col(p + "_s"), F.col(p + "_q")
-                out.append(F.when(n > 0, F.sqrt(F.greatest((n * q - s * s).cast("double"), F.lit(0.0)))
-                                  / n).alias(name))
+                if self.scale:
+                    s = s.cast("decimal(38,0)")
+                var_units = F.greatest((n * q - s * s).cast("double"), F.lit(0.0))
+                out.append(F.when(n > 0, self._from_units(F.sqrt(var_units), True) / n).alias(name))
             elif m == COUNT_SHARE:
                 out.append(F.try_divide(F.col(p + "_c").cast("double"),
                                         F.col(p + "_b").cast("double")).alias(name))

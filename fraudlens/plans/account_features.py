@@ -41,14 +41,14 @@ def _run_specs(spark, root, run_day, specs, max_age=90, zero=True) -> DataFrame:
 
 def window_total_specs():
     return [WindowSpec("sale_count_{n}d", W.COUNT, H6, is_sale()),
-            WindowSpec("sale_amount_{n}d", W.SUM, H6, is_sale(), amount_col()),
+            WindowSpec("sale_amount_{n}d", W.SUM, H6, is_sale(), amount_col(), scale=2),
             WindowSpec("decline_count_{n}d", W.COUNT, H6, is_decline()),
             WindowSpec("special_count_{n}d", W.COUNT, H6, F.col("outcome_code") == codes.SPECIAL_OUTCOME)]
 
 
 def sales_per_day_specs():
     return [WindowSpec("sales_per_day_{n}d", W.RATE_COUNT, H5, is_sale()),
-            WindowSpec("sale_amount_per_day_{n}d", W.RATE_SUM, H5, is_sale(), amount_col())]
+            WindowSpec("sale_amount_per_day_{n}d", W.RATE_SUM, H5, is_sale(), amount_col(), scale=2)]
 
 
 def share_specs():
@@ -59,17 +59,17 @@ def share_specs():
     out = []
     for name, pred in (("online", online), ("mode81", mode81), ("foreign", foreign)):
         out.append(WindowSpec(name + "_count_share_{n}d", W.COUNT_SHARE, H5, pred, base=is_auth()))
-        out.append(WindowSpec(name + "_amount_share_{n}d", W.SUM_SHARE, H5, pred, amount_col(), base=is_auth()))
+        out.append(WindowSpec(name + "_amount_share_{n}d", W.SUM_SHARE, H5, pred, amount_col(), scale=2, base=is_auth()))
     return out
 
 
 def ticket_specs():
-    return [WindowSpec("sale_mean_{n}d", W.MEAN, H5, is_sale(), amount_col()),
-            WindowSpec("sale_std_{n}d", W.STD, H5, is_sale(), amount_col())]
+    return [WindowSpec("sale_mean_{n}d", W.MEAN, H5, is_sale(), amount_col(), scale=2),
+            WindowSpec("sale_std_{n}d", W.STD, H5, is_sale(), amount_col(), scale=2)]
 
 
 def band_specs():
-    return [WindowSpec("sale_mean_{n}", W.MEAN, predicate=is_sale(), value=amount_col(),
+    return [WindowSpec("sale_mean_{n}", W.MEAN, predicate=is_sale(), value=amount_col(), scale=2,
                        bands=(("8_14", 8, 14), ("31_60", 31, 60)))]
 
 
@@ -77,7 +77,7 @@ def special_condition_specs():
     crypto = F.coalesce(F.trim("special_condition") == "7", F.lit(False))
     highrisk = codes.non_blank("special_condition")
     return [WindowSpec("crypto_count_{n}d", W.COUNT, (1, 7), crypto),
-            WindowSpec("crypto_amount_{n}d", W.SUM, (1, 7), crypto, amount_col()),
+            WindowSpec("crypto_amount_{n}d", W.SUM, (1, 7), crypto, amount_col(), scale=2),
             WindowSpec("highrisk_count_{n}d", W.COUNT, (1, 7), highrisk)]
 
 
@@ -90,30 +90,30 @@ def secure_ecommerce_specs():
               | F.coalesce(eci.isin("05", "06"), F.lit(False)))
     domestic = secure & F.coalesce(F.col("merchant_country") == codes.HOME_COUNTRY, F.lit(False))
     return [WindowSpec("attempt_count_{n}d", W.COUNT, (1,), attempt),
-            WindowSpec("attempt_amount_{n}d", W.SUM, (1,), attempt, amount_col()),
+            WindowSpec("attempt_amount_{n}d", W.SUM, (1,), attempt, amount_col(), scale=2),
             WindowSpec("domestic_secure_count_{n}d", W.COUNT, (1,), domestic),
-            WindowSpec("domestic_secure_amount_{n}d", W.SUM, (1,), domestic, amount_col())]
+            WindowSpec("domestic_secure_amount_{n}d", W.SUM, (1,), domestic, amount_col(), scale=2)]
 
 
 def verification_specs():
     cc = F.coalesce(F.col("card_code_result") == "1", F.lit(False))
     ad = F.coalesce(F.col("address_result") == "1", F.lit(False))
     return [WindowSpec("card_code_fail_count_{n}d", W.COUNT, H6, cc),
-            WindowSpec("card_code_fail_amount_{n}d", W.SUM, H6, cc, amount_col()),
+            WindowSpec("card_code_fail_amount_{n}d", W.SUM, H6, cc, amount_col(), scale=2),
             WindowSpec("address_fail_count_{n}d", W.COUNT, H6, ad),
-            WindowSpec("address_fail_amount_{n}d", W.SUM, H6, ad, amount_col())]
+            WindowSpec("address_fail_amount_{n}d", W.SUM, H6, ad, amount_col(), scale=2)]
 
 
 def watched_specs(watched_name: str = "streamly plus"):
     watched = F.coalesce(F.lower(F.trim("merchant_name")) == watched_name, F.lit(False)) & is_auth()
     return [WindowSpec("watched_count_{n}d", W.COUNT, H5, watched),
-            WindowSpec("watched_amount_{n}d", W.SUM, H5, watched, amount_col())]
+            WindowSpec("watched_amount_{n}d", W.SUM, H5, watched, amount_col(), scale=2)]
 
 
 def gibberish_specs(flag_col: str = "is_gibberish"):
     flagged = F.coalesce(F.col(flag_col), F.lit(False))
     return [WindowSpec("gibberish_count_{n}d", W.COUNT, H6, flagged),
-            WindowSpec("gibberish_amount_{n}d", W.SUM, H6, flagged, amount_col())]
+            WindowSpec("gibberish_amount_{n}d", W.SUM, H6, flagged, amount_col(), scale=2)]
 
 
 # --- jobs -----------------------------------------------------------------
@@ -243,7 +243,7 @@ def account_spend_change_ratio(spark: SparkSession, root: str, run_day=DEFAULT_R
 
 def account_spend_acceleration(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY) -> DataFrame:
     """7-day and 30-day mean sale minus the mean of the earlier age bands."""
-    specs = [WindowSpec("sale_mean_{n}d", W.MEAN, (7, 30), is_sale(), amount_col())] + band_specs()
+    specs = [WindowSpec("sale_mean_{n}d", W.MEAN, (7, 30), is_sale(), amount_col(), scale=2)] + band_specs()
     m = _run_specs(spark, root, run_day, specs, zero=False)
     return m.select(FAMILY, acceleration("sale_mean_7d", "sale_mean_8_14").alias("accel_7d"),
                     acceleration("sale_mean_30d", "sale_mean_31_60").alias("accel_30d"))

@@ -69,7 +69,7 @@ def prefix6_activity_load(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DA
     events = events if events is not None else windowed_auths(spark, root, run_day, 90)
     events = events.where(is_auth() & (F.col("age") <= 90)).withColumn(
         "prefix6", codes.card_prefix("card_number", 6))
-    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col())]
+    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col(), scale=2)]
     return W.aggregate_windows(events, specs, "prefix6")
 
 
@@ -94,7 +94,7 @@ def _auth_grain_side(spark, root, run_day, grain_exprs: dict) -> DataFrame:
         events = events.withColumn(name, expr)
     for name in grain_exprs:
         events = events.where(codes.non_blank(name))
-    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col())]
+    specs = [WindowSpec("auth_count_{n}d", W.COUNT, H5), WindowSpec("auth_amount_{n}d", W.SUM, H5, value=amount_col(), scale=2)]
     return W.aggregate_windows(events, specs, list(grain_exprs))
 
 

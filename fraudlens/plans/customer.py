@@ -40,8 +40,8 @@ def customer_profile_values(spark: SparkSession, root: str, run_day=DEFAULT_RUN_
     events = windowed_auths(spark, root, run_day, 31)
     foreign = (is_sale() & F.coalesce(F.col("merchant_country") != codes.HOME_COUNTRY, F.lit(False))
                & F.coalesce(F.col("strategy") != exempt_strategy, F.lit(True)))
-    specs = [WindowSpec("amount_mean_{n}d", W.MEAN, (30,), is_sale(), amount_col()),
-             WindowSpec("amount_std_{n}d", W.STD, (30,), is_sale(), amount_col()),
+    specs = [WindowSpec("amount_mean_{n}d", W.MEAN, (30,), is_sale(), amount_col(), scale=2),
+             WindowSpec("amount_std_{n}d", W.STD, (30,), is_sale(), amount_col(), scale=2),
              WindowSpec("count_{n}d", W.COUNT, (30, 1), is_sale()),
              WindowSpec("foreign_{n}d", W.COUNT, (1,), foreign)]
     block = W.aggregate_windows(events, specs, "card_token", entity_map=tmap, entity_key="customer_id")
