@@ -59,29 +59,41 @@ def auth_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean.normalize_auth_columns(feed(spark, root, "card_auths"))
 
 
-def windowed_auths(spark: SparkSession, root: str, run_day, max_age: int = 90) -> DataFrame:
+def windowed_auths(spark: SparkSession, root: str, run_day, max_age: int = 90,
+                   store: str | None = None) -> DataFrame:
     """Replay-free authorizations with 1 <= age <= max_age, plus an ``age`` column.
 
     The age filter runs before replay removal: replays share their event
-    date, so only the window's rows are shuffled for de-duplication.
+    date, so only the window's rows are shuffled for de-duplication. With
+    ``store`` (a replay-free authorization store, see
+    :mod:`fraudlens.plans.auth_store`) the rows are read from it and need no
+    de-duplication at all.
     """
     r = as_date(run_day)
-    rows = auth_rows(spark, root).where(
-        (F.col("event_date") >= F.lit(r - dt.timedelta(days=max_age))) & (F.col("event_date") < F.lit(r)))
-    return clean.drop_replays(rows).withColumn("age", F.datediff(F.lit(r), F.col("event_date")))
+    window = (F.col("event_date") >= F.lit(r - dt.timedelta(days=max_age))) & (F.col("event_date") < F.lit(r))
+    if store is not None:
+        rows = spark.read.parquet(store).where(window)
+    else:
+        rows = clean.drop_replays(auth_rows(spark, root).where(window))
+    return rows.withColumn("age", F.datediff(F.lit(r), F.col("event_date")))
 
 
-def auth_accounts(spark: SparkSession, root: str, run_day, fmap: DataFrame | None = None) -> DataFrame:
+def auth_accounts(spark: SparkSession, root: str, run_day, fmap: DataFrame | None = None,
+                  store: str | None = None) -> DataFrame:
     """Families with any authorization dated before the run day (the account list).
 
-    Needs only the token and date parts, so the scan reads four columns; the
-    distinct tokens are reduced map-side before being joined to the family map.
+    Needs only the token and date parts, so the scan reads four columns (two
+    from a replay-free store); the distinct tokens are reduced map-side before
+    being joined to the family map.
     """
     r = as_date(run_day)
     from fraudlens.functions.dates import date_from_parts
-    toks = (feed(spark, root, "card_auths")
-            .where(date_from_parts("yy", "mm", "dd") < F.lit(r))
-            .select("card_token").distinct())
+    if store is not None:
+        toks = spark.read.parquet(store).where(F.col("event_date") < F.lit(r)).select("card_token").distinct()
+    else:
+        toks = (feed(spark, root, "card_auths")
+                .where(date_from_parts("yy", "mm", "dd") < F.lit(r))
+                .select("card_token").distinct())
     fmap = fmap if fmap is not None else family_map(spark, root)
     return toks.join(fmap, "card_token").select("family_id").distinct()
 
@@ -98,7 +110,8 @@ def on_accounts(accounts: DataFrame, block: DataFrame, zero_cols=(), key: str =
     return out.select(*fills)
 
 
-def lifetime_auths(spark: SparkSession, root: str, loaded_before=None, loaded_from=None) -> DataFrame:
+def lifetime_auths(spark: SparkSession, root: str, loaded_before=None, loaded_from=None,
+                   keep_event_date: bool = False) -> DataFrame:
     """Replay-free authorizations whose earliest load date is in [loaded_from, loaded_before).
 
     Copies loaded on or after ``loaded_before`` cannot change which rows
@@ -106,7 +119,7 @@ def lifetime_auths(spark: SparkSession, root: str, loaded_before=None, loaded_fr
     lower bound needs the earlier copies: a row of the range counts only when
     no identical row was loaded before it.
     """
-    rows = clean.normalize_auth_columns(feed(spark, root, "card_auths"), keep_event_date=False)
+    rows = clean.normalize_auth_columns(feed(spark, root, "card_auths"), keep_event_date=keep_event_date)
     if loaded_before is not None:
         rows = rows.where(F.col("load_date") < F.lit(as_date(loaded_before)))
     if loaded_from is None:

@@ -145,3 +145,37 @@ def test_stream_restart_lands_each_message_once(spark):
     assert landed.count() == 6
     assert landed.where("transaction_id = 't1'").count() == 2
     assert set(landed.columns) >= {"processing_date", "processing_ts", "decision"}
+
+
+def test_auth_store_feeds_windows_without_dedup(spark, sf01):
+    from fraudlens.operators.incremental import OverlappingDeltaError
+    from fraudlens.plans import auth_store, common
+    from fraudlens.plans.account_features import window_total_specs
+    from fraudlens.operators import windows as W
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "auths")
+    last = spark.read.parquet(os.path.join(sf01, "card_auths.parquet")).agg(F.max("load_date")).collect()[0][0]
+    auth_store.build_store(spark, sf01, store, last - dt.timedelta(days=3))
+    for i in (2, 1, 0):
+        auth_store.ingest_load_day(spark, sf01, store, last - dt.timedelta(days=i))
+    with pytest.raises(OverlappingDeltaError):
+        auth_store.ingest_load_day(spark, sf01, store, last)
+    fmap = family_map(spark, sf01)
+
+    def totals(events):
+        return sorted(map(tuple, W.aggregate_windows(events, window_total_specs(), "card_token",
+                                                      entity_map=fmap, entity_key="family_id").collect()))
+
+    from_table = common.windowed_auths(spark, sf01, R, 90)
+    from_store = common.windowed_auths(spark, sf01, R, 90, store=store)
+    assert from_store.count() == from_table.count()
+    assert totals(from_store) == totals(from_table)
+
+
+def test_daily_features_from_store_equal_from_feed(spark, sf001):
+    from fraudlens.plans import auth_store, snapshots
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "auths")
+    last = spark.read.parquet(os.path.join(sf001, "card_auths.parquet")).agg(F.max("load_date")).collect()[0][0]
+    auth_store.build_store(spark, sf001, store, last)
+    a = sorted(map(tuple, snapshots.timeboxed_account_features(spark, sf001, R).collect()))
+    b = sorted(map(tuple, snapshots.timeboxed_account_features(spark, sf001, R, store=store).collect()))
+    assert a == b
