@@ -103,6 +103,32 @@ def read_recent_months(df: DataFrame, date_col: str, run_day, n: int = 3) -> Dat
     return df.where((F.col(date_col) >= F.lit(starts[0])) & (F.col(date_col) < F.lit(nxt)))
 
 
+def existing_month_folders(spark: SparkSession, root: str, run_day, n: int = 3) -> list[str]:
+    """Paths of ``<root>/yyyy-MM*`` folders for the last n months that exist (storage listing only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(conf)
+    found = []
+    for start in month_starts(run_day, n):
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{start:%Y-%m}*"))
+        found += [st.getPath().toString() for st in (statuses or [])]
+    return sorted(found)
+
+
+def read_month_folders(spark: SparkSession, root: str, schema: T.StructType, run_day, n: int = 3,
+                       sep: str = ",", header: bool = True) -> DataFrame:
+    """Delimited files of the last n monthly folders, skipping months that have no folder.
+
+    One read over all existing folders, so the files of every month are
+    scanned in parallel; with no folder at all the result is empty.
+    """
+    paths = existing_month_folders(spark, root, run_day, n)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return read_delimited(spark, paths, schema, sep=sep, header=header)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower_bound=None, upper_bound=None,
               num_partitions: int | None = None) -> DataFrame:

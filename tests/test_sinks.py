@@ -95,3 +95,17 @@ def test_table_loads_round_trip(spark, sf001):
     scores = loads.load_name_scores(spark, sf001, f"{base}/model", f"{base}/names")
     assert spark.read.parquet(f"{base}/model").count() == 729 and scores.count() > 0
     assert loads.load_customer_losses(spark, sf001, f"{base}/losses").count() > 0
+
+
+def test_month_folders_skip_missing_months(spark):
+    from pyspark.sql import types as T
+    from fraudlens.sources.tables import read_month_folders
+    root = tempfile.mkdtemp(prefix="months-")
+    for month, rows in (("2024-04", "1,a\n"), ("2024-06", "2,b\n3,c\n"), ("2024-02", "9,z\n")):
+        os.makedirs(os.path.join(root, month))
+        with open(os.path.join(root, month, "part.csv"), "w") as f:
+            f.write("id,v\n" + rows)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    got = sorted(r.id for r in read_month_folders(spark, root, schema, dt.date(2024, 6, 10), 3).collect())
+    assert got == [1, 2, 3]
+    assert read_month_folders(spark, root, schema, dt.date(2023, 6, 10), 3).count() == 0
