@@ -28,7 +28,8 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     empty texts are equal. Of equal texts the row with the most characters in
     its original text stays, then the smallest id. Ids are integers that name
     one document each: rows that repeat an id and its text are kept or dropped
-    together, and a row with a null id stays only when all its copies have one.
+    together. A row without an id counts as larger than any other and keeps
+    its place: it is listed, but never dropped.
     """
     bare = without_white_space(F.col(text_col))
     keyed = docs.select(F.col(id_col).alias("id"), F.length(text_col).alias("n_chars"), bare.alias("bare")).select(
