@@ -1,22 +1,41 @@
-"""Prepares a text corpus: each stage reads what the one before it kept, as a table on shared storage."""
+"""Prepares a text corpus: each stage reads what the one before it kept, as a table on shared storage.
+
+Every stage takes (spark, docs, root), where ``root`` is the folder of tables,
+and returns the documents it keeps with their columns; the last one adds tokens.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import byte_bpe, decontamination, exact_dedup
+from fraudlens.llm import byte_bpe, decontamination, exact_dedup, language_id, near_dedup
 from fraudlens.llm.staging import staged
 from fraudlens.sources.tables import read_table
 
+MIN_LANGUAGE_SCORE = 0.3
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents without letters and those that no learned language fits."""
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs), lang_col="_lang", score_col="_score")
+    return (found.where((F.col("_lang") != language_id.UNDETERMINED) & (F.col("_score") >= MIN_LANGUAGE_SCORE))
+            .select(docs.columns))
+
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of every group of equal texts."""
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of every group of similar texts."""
+    dropped = near_dedup.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item."""
     marked = decontamination.mark_benchmark_passages(docs, read_table(spark, root, "benchmark"))
     return marked.where(F.col("n_hit") == 0).select(docs.columns)
 
@@ -27,7 +46,9 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("languages", keep_known_languages),
     ("exact copies", drop_copies),
+    ("near copies", drop_near_copies),
     ("benchmark passages", drop_benchmark_passages),
     ("tokens", encode),
 ]
