@@ -23,7 +23,7 @@ from fraudlens.llm.staging import staged
 from fraudlens.llm.words import WordChunk, ranges, span_hashes, word_chunks
 from fraudlens.sources.tables import read_table
 
-PHRASE = 6
+PHRASE = 4
 
 
 def _windows(chunk: WordChunk, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +67,11 @@ def _file_windows(docs: DataFrame, window: int) -> DataFrame:
                     at = pa.array(rows + chunk.row)
                     yield pa.RecordBatch.from_arrays(
                         [pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PHRASE), len(rows), [
-                            None, pa.py_buffer(phrases.tobytes())]).cast(pa.binary()), batch.column("id").take(at), batch.column("shard").take(at),
+                            None, pa.py_buffer(phrases.tobytes())]).cast(pa.binary()), batch.column("id").take(at),
                          pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes.astype(np.int32)))],
-                        ["phrase", "id", "shard", "windows"])
+                        ["phrase", "id", "windows"])
 
-    return docs.mapInArrow(run, "phrase binary, id long, shard long, windows array<int>")
+    return docs.mapInArrow(run, "phrase binary, id long, windows array<int>")
 
 
 class RepeatFinder:
@@ -136,9 +136,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     repeating each other.
     """
     n_chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    shard = F.pmod(F.xxhash64(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))),
-                   F.lit(max(1, math.ceil(n_chars / shard_chars))))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), shard.alias("shard"))
+    n_shards = max(1, math.ceil(n_chars / shard_chars))
+    shard = F.pmod(F.xxhash64("id"), F.lit(n_shards))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     filed = _file_windows(rows.where("id is not null"), window)
     several = (filed.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                .where("low < high").select("phrase"))
@@ -147,7 +147,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
               .agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
               # One document has few windows under one phrase, however often the phrase recurs.
               .groupBy("phrase", "owner").agg(F.collect_list("code").alias("windows")))
-    wanted = recurring.select("phrase", "shard").distinct().join(owners, "phrase")
+    wanted = recurring.select("phrase", shard.alias("shard")).distinct().join(owners, "phrase")
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
     def clean(texts: pa.Table, phrases: pa.Table) -> pa.Table:
@@ -166,7 +166,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                                      pa.array(removed), pa.array(_kept_texts(chunk, ~gone), pa.string())], schema=schema))
         return pa.concat_tables(out) if out else schema.empty_table()
 
-    return rows.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(
+    # Rows without an id need no phrases; they go to any shard.
+    dealt = rows.withColumn("shard", F.when(F.col("id").isNull(), F.pmod(F.xxhash64("text"), F.lit(n_shards))).otherwise(shard))
+    return dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(
         clean, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
 
 
