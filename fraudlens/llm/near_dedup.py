@@ -4,9 +4,9 @@ Every distinct set of word shingles gets a signature. Each tree of the forest
 is the list of all signatures, sorted from another place in them on, so that
 similar sets stand close together in most trees. Sets that share the first
 values form a region; a large region is cut where longer common prefixes end.
-Within a region every set is compared with every other by signature, and only
-the best partners become candidates, whose similarity is confirmed on the full
-sets. Sets that are connected already need no further links, so the rounds
+Within a region every set is compared with every other by a short sketch, and
+only the best partners become candidates, whose similarity is confirmed on the
+full sets. Sets that are connected already need no further links, so the rounds
 that follow look at what is still apart, until no candidate is left untested.
 """
 
@@ -27,7 +27,8 @@ from fraudlens.sources.tables import read_table
 
 VALUES, DEPTH = 64, 4
 TREES = VALUES // DEPTH
-MAX_REGION = 1024
+BINS = 256
+MAX_REGION = 512
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -58,6 +59,20 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One byte per bin of hash values for every row, from the smallest hash in the bin; 0 for an empty bin.
+
+    Two sets agree in about as many of their filled bins as their similarity says.
+    """
+    out = np.zeros((len(first) - 1, BINS), np.uint8)
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    bins = (shingles >> np.uint64(56)).astype(np.int64)
+    head = np.ones(len(rows), bool)
+    head[1:] = (bins[1:] != bins[:-1]) | (rows[1:] != rows[:-1])
+    out[rows[head], bins[head]] = np.maximum(1, mix(shingles[head]) >> np.uint64(56))
+    return out
+
+
 def _sign(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,69 +82,77 @@ def _sign(docs: DataFrame, size: int) -> DataFrame:
                 keys = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(chunk.row, len(keys)), pa.array(np.diff(first)), pa.array(keys, pa.binary()),
-                     pa.array([s.tobytes() for s in signatures(shingles, first)], pa.binary())],
-                    ["id", "n_shingles", "set_key", "signature"])
+                     pa.array([s.tobytes() for s in signatures(shingles, first)], pa.binary()),
+                     pa.array([s.tobytes() for s in sketches(shingles, first)], pa.binary())],
+                    ["id", "n_shingles", "set_key", "signature", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, set_key binary, signature binary")
+    return docs.mapInArrow(run, "id long, n_shingles long, set_key binary, signature binary, sketch binary")
 
 
-def _region_partners(signs: np.ndarray, components: np.ndarray, least: float,
+def _region_partners(sketch: np.ndarray, components: np.ndarray, similarity: float,
                      most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
-    """(row, partner, equal values) of the best partners in other components, and whether there were more."""
-    n = len(signs)
-    equal = np.zeros((n, n), np.uint8)
-    for column in signs.T:
+    """(row, partner, likeness) of the best partners in other components, and whether there were more."""
+    n = len(sketch)
+    equal = np.zeros((n, n), np.uint16)
+    for column in np.ascontiguousarray(sketch.T):
         equal += column[:, None] == column
-    equal[components[:, None] == components] = 0
-    equal[equal < least * VALUES] = 0
-    rows, partners = np.arange(n), equal.argmax(axis=1)
-    if most > 1:
-        partners = np.argsort(-equal.astype(np.int16), axis=1, kind="stable")[:, :most]
-        rows, partners = np.repeat(rows, partners.shape[1]), partners.ravel()
-    good = equal[rows, partners] > 0
-    return rows[good], partners[good], equal[rows, partners][good], bool(((equal > 0).sum(axis=1) > most).any())
+    empty = (sketch == 0).astype(np.float32)
+    empty = empty @ empty.T
+    filled = np.maximum(1, BINS - empty)
+    likeness = (equal - empty) / filled
+    # A similar pair falls below this with a probability of 0.0002.
+    likeness[likeness < similarity - 3.5 * np.sqrt(similarity * (1 - similarity) / filled)] = 0
+    likeness[components[:, None] == components] = 0
+    if most == 1:
+        rows, partners = np.arange(n), likeness.argmax(axis=1)
+    else:
+        partners = np.argsort(-likeness, axis=1, kind="stable")[:, :most]
+        rows, partners = np.repeat(np.arange(n), partners.shape[1]), partners.ravel()
+    good = likeness[rows, partners] > 0
+    return rows[good], partners[good], likeness[rows, partners][good], bool(((likeness > 0).sum(axis=1) > most).any())
 
 
 def _candidates(sets: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Candidate links (a, b, equal, more) between sets of different components."""
-    least = similarity - 3.5 * (similarity * (1 - similarity) / VALUES) ** 0.5
-
+    """Candidate links (a, b, source, likeness, more) between sets of different components."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         parts: list[int] = []
         labels: list[bytes] = []
+        drawn: list[bytes] = []
 
         def settle() -> Iterator[pa.RecordBatch]:
             if len(set(parts)) > 1:
-                signs = np.frombuffer(b"".join(labels), ">u2").reshape(len(ids), -1)[:, 1:].astype(np.uint16)
-                rows, partners, equal, more = _region_partners(signs, np.array(parts), least, most)
+                sketch = np.frombuffer(b"".join(drawn), np.uint8).reshape(len(ids), BINS)
+                rows, partners, likeness, more = _region_partners(sketch, np.array(parts), similarity, most)
                 at = np.array(ids)
                 a, b = at[rows], at[partners]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(a),
-                                                      pa.array(equal.astype(np.int64)), pa.array([more] * len(a))],
-                                                     ["a", "b", "source", "equal", "more"])
-            ids.clear(), parts.clear(), labels.clear()
+                                                      pa.array(likeness.astype(np.float64)), pa.array([more] * len(a))],
+                                                     ["a", "b", "source", "likeness", "more"])
+            for values in (ids, parts, labels, drawn):
+                values.clear()
 
         for batch in batches:
-            for label, own, component in zip(*(column.to_pylist() for column in batch.columns)):
+            for label, own, component, sketch in zip(*(column.to_pylist() for column in batch.columns)):
                 if labels and (label[:2 + 2 * DEPTH] != labels[-1][:2 + 2 * DEPTH] or len(labels) >= MAX_REGION):
                     yield from settle()
-                ids.append(own), parts.append(component), labels.append(label)
+                for values, value in ((ids, own), (parts, component), (labels, label), (drawn, sketch)):
+                    values.append(value)
         yield from settle()
 
     # The tree's number, then the signature from that tree's place on and round to its start.
     label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")), F.substring("signature", 2 * DEPTH * t + 1, 2 * VALUES),
                                F.substring("signature", 1, 2 * DEPTH * t))
-    trees = sets.select("id", "component", F.explode(F.array(*[
+    trees = sets.select("id", "component", "sketch", F.explode(F.array(*[
         F.struct(label(t).alias("label"), F.xxhash64(F.lit(t), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH))
                  .alias("region")) for t in range(TREES)])).alias("tree"))
     # Only regions that hold sets of different components are sorted.
     apart = (trees.groupBy("tree.region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("region"))
-    rows = trees.select("tree.label", "id", "component", "tree.region").join(apart, "region", "left_semi").drop("region")
+    rows = trees.select("tree.label", "id", "component", "sketch", "tree.region").join(apart, "region", "left_semi").drop("region")
     return (rows.repartitionByRange("label").sortWithinPartitions("label")
-            .mapInArrow(run, "a long, b long, source long, equal long, more boolean"))
+            .mapInArrow(run, "a long, b long, source long, likeness double, more boolean"))
 
 
 def _confirmed(links: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -163,33 +186,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
     texts have no shingles and stay alone. Ids name one document each; rows
     that repeat an id belong to one document, and rows without an id stay
     alone, with a null component. A pair at the threshold is found with a
-    probability above 0.9999.
+    probability above 0.999.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = staged(_sign(rows, size), "signatures")
     # Equal sets are one node, however many documents have them.
     sets = staged(signed.where("n_shingles > 0 and id is not null").groupBy("set_key")
-                  .agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
-                  .select("id", "set_key", "signature").dropDuplicates(["id"]), "shingle-sets")
-    links, most = None, 1
-    nodes = sets.select("id", "signature", F.col("id").alias("component"))
+                  .agg(F.min("id").alias("id"), F.first("signature").alias("signature"),
+                                             F.first("sketch").alias("sketch")).dropDuplicates(["id"]), "shingle-sets")
+    nodes = sets.select("id", "signature", "sketch", F.col("id").alias("component"))
     texts = rows.where("id is not null")
+    links = tested = None
+    most = 1
     while True:
         found = staged(_candidates(nodes, similarity, most), "near-candidates")
-        state = found.agg(F.count(F.lit(1)), F.max("more")).first()
-        if not state[0]:
+        n_found, more = found.agg(F.count(F.lit(1)), F.max("more")).first()
+        if not n_found:
             break
-        best = found.select("a", "b", "equal", "source")
         if most == 1:
-            best = best.groupBy("source").agg(F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("link")).select("link.*")
-        new = staged(_confirmed(best.select("a", "b").distinct(), texts, size, similarity), "near-links")
-        links = new if links is None else links.unionByName(new)
+            found = found.groupBy("source").agg(
+                F.max_by(F.struct("a", "b"), F.struct("likeness", "a", "b")).alias("link")).select("link.*")
+        fresh = found.select("a", "b").distinct()
+        fresh = staged(fresh.join(tested, ["a", "b"], "left_anti") if tested else fresh, "near-tests")
+        tested = tested.unionByName(fresh) if tested else fresh
+        confirmed = staged(_confirmed(fresh, texts, size, similarity), "near-links")
+        links = links.unionByName(confirmed) if links else confirmed
         components = staged(connected_components(links), "near-components")
-        nodes = (sets.select("id", "signature").join(components, F.col("id") == F.col("node"), "left")
-                 .select("id", "signature", F.coalesce("component", "id").alias("component")))
-        if most > 1 and not state[1]:
+        nodes = (sets.join(components, F.col("id") == F.col("node"), "left")
+                 .select("id", "signature", "sketch", F.coalesce("component", "id").alias("component")))
+        if most > 1 and not more:
             break
-        most *= 4
+        most *= 8
     keys = sets.join(nodes.select("id", "component"), "id").select("set_key", "component")
     return (signed.join(keys, "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
