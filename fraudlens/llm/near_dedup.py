@@ -27,6 +27,7 @@ from fraudlens.sources.tables import read_table
 
 VALUES, DEPTH = 64, 4
 TREES = VALUES // DEPTH
+SORTED = 12
 BINS = 256
 MAX_REGION = 512
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -142,8 +143,8 @@ def _candidates(sets: DataFrame, similarity: float, most: int) -> DataFrame:
         yield from settle()
 
     # The tree's number, then the signature from that tree's place on and round to its start.
-    label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")), F.substring("signature", 2 * DEPTH * t + 1, 2 * VALUES),
-                               F.substring("signature", 1, 2 * DEPTH * t))
+    label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")),
+                               F.substring(F.concat("signature", "signature"), 2 * DEPTH * t + 1, 2 * SORTED))
     trees = sets.select("id", "component", "sketch", F.explode(F.array(*[
         F.struct(label(t).alias("label"), F.xxhash64(F.lit(t), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH))
                  .alias("region")) for t in range(TREES)])).alias("tree"))
