@@ -186,16 +186,16 @@ def org_account_keys(accounts: DataFrame, systems=("7002", "7003")) -> DataFrame
 
 
 def prefer_complete(df: DataFrame, stages) -> DataFrame:
-    """In groups of more than one row, drop rows lacking a value, stage by stage.
+    """Drop rows lacking a value where another row of their group has it, stage by stage.
 
-    ``stages`` is a sequence of (group columns, required column). A multi-row
-    group whose rows all lack the value disappears.
+    ``stages`` is a sequence of (group columns, required column). A group whose
+    rows all lack the value keeps them.
     """
     out = df
     for group_cols, required in stages:
         w = Window.partitionBy(*group_cols)
-        out = (out.withColumn("_n", F.count(F.lit(1)).over(w))
-               .where((F.col("_n") == 1) | F.col(required).isNotNull()).drop("_n"))
+        out = (out.withColumn("_n", F.count(required).over(w))
+               .where((F.col("_n") == 0) | F.col(required).isNotNull()).drop("_n"))
     return out
 
 

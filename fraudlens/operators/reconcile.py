@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,14 +78,18 @@ def data_diff(left: DataFrame, right: DataFrame, key, cols=None,
     """Keyed rows that differ, side by side, null-safely; one-sided keys included.
 
     ``status`` is left_only, right_only or changed. Compared columns default
-    to every shared non-key, non-audit column.
+    to every shared non-key, non-audit column. Rows that repeat a key are
+    paired in the order of their values, so each is compared once.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if cols is None:
         cols = [c for c in left.columns if c in right.columns and c not in keys and c not in exclude]
-    lsel = left.select(*keys, *[F.col(c).alias(f"left_{c}") for c in cols]).withColumn("_l", F.lit(True))
-    rsel = right.select(*keys, *[F.col(c).alias(f"right_{c}") for c in cols]).withColumn("_r", F.lit(True))
-    j = lsel.join(rsel, keys, "full")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*(cols or keys)))
+        return df.select(*keys, nth.alias("_nth"), *[F.col(c).alias(f"{name}_{c}") for c in cols], F.lit(True).alias(f"_{name[0]}"))
+
+    j = side(left, "left").join(side(right, "right"), [*keys, "_nth"], "full")
     differs = reduce(lambda a, b: a | b,
                      [~F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}")) for c in cols], F.lit(False))
     status = (F.when(F.col("_r").isNull(), "left_only").when(F.col("_l").isNull(), "right_only")

@@ -8,6 +8,7 @@ and a run day ``R``. Ages are whole days before R; window n means
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,15 @@ def auth_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean.normalize_auth_columns(feed(spark, root, "card_auths"))
 
 
+def in_months(first: dt.date, last: dt.date):
+    """Filter on the raw year and month parts that Parquet can use to skip row groups."""
+    months: dict[int, list[str]] = {}
+    for at in range(12 * first.year + first.month - 1, 12 * last.year + last.month):
+        months.setdefault(at // 12, []).append(f"{at % 12 + 1:02d}")
+    return reduce(lambda a, b: a | b, [(F.col("yy") == f"{year % 100:02d}") & F.col("mm").isin(names)
+                                       for year, names in months.items()])
+
+
 def windowed_auths(spark: SparkSession, root: str, run_day, max_age: int = 90,
                    store: str | None = None) -> DataFrame:
     """Replay-free authorizations with 1 <= age <= max_age, plus an ``age`` column.
@@ -74,7 +84,8 @@ def windowed_auths(spark: SparkSession, root: str, run_day, max_age: int = 90,
     if store is not None:
         rows = spark.read.parquet(store).where(window)
     else:
-        rows = clean.drop_replays(auth_rows(spark, root).where(window))
+        raw = feed(spark, root, "card_auths").where(in_months(r - dt.timedelta(days=max_age), r - dt.timedelta(days=1)))
+        rows = clean.drop_replays(clean.normalize_auth_columns(raw).where(window))
     return rows.withColumn("age", F.datediff(F.lit(r), F.col("event_date")))
 
 
@@ -100,14 +111,17 @@ def auth_accounts(spark: SparkSession, root: str, run_day, fmap: DataFrame | Non
 
 def on_accounts(accounts: DataFrame, block: DataFrame, zero_cols=(), key: str = "family_id") -> DataFrame:
     """Left-join a feature block to the account list; ``zero_cols`` default to 0."""
-    out = accounts.join(block, key, "left")
-    fills = []
-    for c in out.columns:
-        if c in zero_cols:
-            fills.append(F.coalesce(F.col(c), F.lit(0).cast(out.schema[c].dataType)).alias(c))
-        else:
-            fills.append(F.col(c))
-    return out.select(*fills)
+    return on_accounts_all(accounts, [(block, zero_cols)], key)
+
+
+def on_accounts_all(accounts: DataFrame, blocks, key: str = "family_id") -> DataFrame:
+    """Left-join several (block, columns that default to 0) to the account list, with one projection."""
+    out, columns = accounts, [F.col(c) for c in accounts.columns]
+    for block, zero_cols in blocks:
+        out = out.join(block, key, "left")
+        columns += [F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType)).alias(f.name) if f.name in set(zero_cols)
+                    else F.col(f.name) for f in block.schema if f.name != key]
+    return out.select(*columns)
 
 
 def lifetime_auths(spark: SparkSession, root: str, loaded_before=None, loaded_from=None,

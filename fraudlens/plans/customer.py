@@ -14,7 +14,8 @@ from fraudlens.operators import reconcile
 from fraudlens.operators import windows as W
 from fraudlens.operators.windows import WindowSpec
 from fraudlens.plans.common import amount_col, DEFAULT_RUN_DAY, is_sale, feed, windowed_auths
-from fraudlens.sources.sinks import write_jdbc, write_snapshot
+from fraudlens.session import scratch_path
+from fraudlens.sources.sinks import write_jdbc, write_snapshot, write_table
 from fraudlens.sources.tables import latest_snapshot
 
 PROFILE_VALUES = ("amount_mean_30d", "amount_std_30d", "daily_count_mean_30d", "daily_count_std_30d",
@@ -96,19 +97,26 @@ def publish_profile(snapshots: DataFrame, key: str, sample: int = 20):
 def customer_profile_publish(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY,
                              snapshot_path: str | None = None, key: str | None = None,
                              jdbc_url: str | None = None, table: str = "customer_profile",
-                             properties: dict | None = None) -> DataFrame:
+                             properties: dict | None = None, audit_path: str | None = None) -> DataFrame:
     """Rows of the newest profile snapshot as published to the serving table.
 
+    Up to 20 rows of each defect are stored as ``null_keys`` and
+    ``duplicate_keys`` below ``audit_path`` (default: the shared checkpoint folder).
+
     Reads the snapshot table at ``snapshot_path``; without one, the run day's
     profile is staged as that table below the shared checkpoint folder. With
     ``jdbc_url`` the serving table is truncated and reloaded in batches.
     """
-    from fraudlens.session import scratch_path
     if snapshot_path is None:
         snapshot_path = scratch_path(spark, "customer-profile")
         write_customer_profile(spark, root, snapshot_path, run_day)
     snaps = spark.read.parquet(snapshot_path)
-    out, _, _ = publish_profile(snaps, protection_key(spark, key))
+    if jdbc_url and not (key or spark.conf.get(KEY_CONF, None)):
+        raise ValueError("publishing to a database needs a protection key, or nobody can reverse its tokens")
+    out, nulls, dups = publish_profile(snaps, protection_key(spark, key))
+    audit = audit_path or scratch_path(spark, "profile-audit")
+    write_table(nulls, f"{audit}/null_keys")
+    write_table(dups, f"{audit}/duplicate_keys")
     if jdbc_url:
         write_jdbc(out, jdbc_url, table, properties)
     return out

@@ -82,7 +82,8 @@ ACCOUNT_LAST_TEN_AUTHS_SQL = f"""WITH {FAM_CTE},
         FROM card_auths),
   k AS (SELECT f.family_id, a.*, row_number() OVER (PARTITION BY f.family_id ORDER BY a.event_ts DESC, a.auth_id DESC) AS rn
         FROM a JOIN fam f USING (card_token)
-        WHERE a.event_ts IS NOT NULL AND a.event_ts < CAST({R} AS TIMESTAMP))
+        WHERE a.event_ts IS NOT NULL AND a.event_ts < CAST({R} AS TIMESTAMP)
+          AND a.oc IN ('SA', 'SB', 'SC', 'DA', 'DB', 'DC'))
 SELECT family_id, list({{'event_ts': event_ts, 'amount': amount, 'score_1': score_1, 'score_2': score_2,
                         'score_3': score_3}} ORDER BY rn) AS last_auths
 FROM k WHERE rn <= 10 GROUP BY family_id"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,10 +69,11 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder for staged tables, on storage the cluster shares.
 
-    Below ``spark.checkpoint.dir`` when it is set, else below the session's
-    warehouse folder (``spark.sql.warehouse.dir``), which is also shared.
+    Below ``spark.checkpoint.dir``. A cluster must have that setting; only a
+    session that runs in one local process falls back to its warehouse folder.
     """
-    root = checkpoint_root(spark, required=False)
+    in_process = re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is not None
+    root = checkpoint_root(spark, required=not in_process)
     if root is None:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staging"
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
