@@ -124,27 +124,20 @@ class MergeReplay:
         return out
 
 
-class ByteBpe:
-    """Encoder and decoder of whole texts."""
+class TokenBytes:
+    """Turns ids back into bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.replay = MergeReplay(ranks)
-        self.pieces = PieceEncoder(lambda pieces: self.replay.encode_words([piece.encode() for piece in pieces]))
         tokens = {rank: token for token, rank in ranks.items()}
-        in_order = [tokens.get(i, b"") for i in range(self.replay.size)]
-        self.token_lengths = np.fromiter(map(len, in_order), np.int64, len(in_order))
-        self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
-        self.token_bytes = np.frombuffer(b"".join(in_order), np.uint8)
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """Ids of every text, as little-endian unsigned 32-bit integers."""
-        return [ids[a:b].tobytes() for ids, offsets in self.pieces.encode(texts)
-                for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        in_order = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.lengths = np.fromiter(map(len, in_order), np.int64, len(in_order))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(in_order), np.uint8)
 
     def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids stand for."""
+        """The bytes that little-endian unsigned 32-bit ids stand for."""
         tokens = np.frombuffer(ids, "<u4")
-        return self.token_bytes[ranges(self.token_starts[tokens], self.token_lengths[tokens])].tobytes()
+        return self.data[ranges(self.starts[tokens], self.lengths[tokens])].tobytes()
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -155,8 +148,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
     be reachable from every executor.
     """
     def setup():
-        bpe = ByteBpe(read_ranks(ranks_path))
-        return lambda batch: [pa.array(bpe.encode(batch.column(text_col)), pa.binary())]
+        replay = MergeReplay(read_ranks(ranks_path))
+        encoder = PieceEncoder(lambda pieces: replay.encode_words([piece.encode() for piece in pieces]))
+        return lambda batch: [pa.array([ids[a:b].tobytes() for ids, offsets in encoder.encode(batch.column(text_col))
+                                        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())]
 
     return with_batch_columns(docs, f"{ids_col} binary", setup)
 
@@ -164,8 +159,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
 def decode_ids(tokens: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """Add the bytes that a column of token ids stands for; null ids give no bytes."""
     def setup():
-        bpe = ByteBpe(read_ranks(ranks_path))
-        return lambda batch: [pa.array([bpe.decode(ids or b"")
+        tokens_of = TokenBytes(read_ranks(ranks_path))
+        return lambda batch: [pa.array([tokens_of.decode(ids or b"")
                                         for ids in batch.column(ids_col).to_pylist()], pa.binary())]
 
     return with_batch_columns(tokens, f"{bytes_col} binary", setup)

@@ -19,7 +19,7 @@ from fraudlens.llm.words import byte_chunks, ranges, span_hashes
 # Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, DIGIT, SPACE = range(4)
-MAX_KNOWN_PIECES = 2_000_000
+MAX_KNOWN_PIECES = 500_000
 
 
 @cache
@@ -75,7 +75,7 @@ class PieceEncoder:
         self.encode_pieces = encode_pieces
         self.known: dict[int, bytes] = {}
 
-    def encode(self, column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, text offsets) of runs of whole texts, in order; null counts as empty."""
         for _, data, offsets in byte_chunks(column, max_bytes):
             text = data.tobytes().decode()
