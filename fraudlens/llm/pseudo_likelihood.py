@@ -47,13 +47,37 @@ class Vocabulary:
         return np.where(known[at] == hashes, 1 + order[at], rare)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numerators of the softmax of every column, and their sums, both relative to the column's largest value."""
+    x = np.exp(x - x.max(axis=0))
+    return x, x.sum(axis=0)
+
+
+def _log_softmax_at(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithm of the softmax of every column, at one row of each."""
+    return x[rows, np.arange(x.shape[1])] - x.max(axis=0) - np.log(_softmax(x)[1])
+
+
+def _loss_slope(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Slope of the negative log-probability of one row of each column."""
+    slope, total = _softmax(x)
+    slope /= total
+    slope[rows, np.arange(x.shape[1])] -= 1
+    return slope
+
+
+def _by_group(codes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts codes of one group together, and every group's slice of it."""
+    group = (codes // GROUP).astype(np.uint16)
+    ends = np.cumsum(np.bincount(group)).tolist()
+    return np.argsort(group, kind="stable"), [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
 
 
 class WindowNetwork:
-    """Embeds the words around a hidden one and predicts first its group of codes, then the code within."""
+    """Embeds the words around a hidden one and predicts first its group of codes, then the code within.
+
+    Activations have one column per word, so that numpy reduces them along long rows.
+    """
 
     def __init__(self, size: int, embedding: int = 16, hidden: int = 48, seed: int = 11):
         rng = np.random.default_rng(seed)
@@ -63,57 +87,62 @@ class WindowNetwork:
         self.parts = [(rng.standard_normal(s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for s in shapes]
 
     def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = self.parts[0][around].reshape(len(around), -1)
-        return inputs, np.tanh(inputs @ self.parts[1])
+        inputs = self.parts[0].take(around, axis=0).reshape(len(around), -1)
+        hidden = self.parts[1].T @ inputs.T
+        hidden /= 1 + np.abs(hidden)
+        return inputs, hidden
+
+    def _scores(self, hidden: np.ndarray, slices: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of all groups, and of the codes within each word's own group."""
+        _, _, groups, members, group_bias, member_bias = self.parts
+        within = np.empty((GROUP, hidden.shape[1]), np.float32)
+        for g, part in slices:
+            within[:, part] = members[g].T @ hidden[:, part] + member_bias[g][:, None]
+        return groups.T @ hidden + group_bias[:, None], within
 
     def log_chance(self, around: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Log-probability of each code given the codes around it."""
-        _, _, groups, members, group_bias, member_bias = self.parts
-        _, hidden = self._hidden(around)
-        group, member = codes // GROUP, codes % GROUP
-        out = _log_softmax(hidden @ groups + group_bias)[np.arange(len(codes)), group]
-        for g in np.unique(group).tolist():
-            rows = np.flatnonzero(group == g)
-            out[rows] += _log_softmax(hidden[rows] @ members[g] + member_bias[g])[np.arange(len(rows)), member[rows]]
+        order, slices = _by_group(codes)
+        codes = codes[order]
+        among, within = self._scores(self._hidden(around[order])[1], slices)
+        out = np.empty(len(codes), np.float32)
+        out[order] = _log_softmax_at(among, codes // GROUP) + _log_softmax_at(within, codes % GROUP)
         return out
 
     def learn(self, around: np.ndarray, codes: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the mean negative log-probability."""
         table, inner, groups, members, group_bias, member_bias = self.parts
+        order, slices = _by_group(codes)
+        around, codes = around[order], codes[order]
         inputs, hidden = self._hidden(around)
-        n = len(codes)
-        group, member = codes // GROUP, codes % GROUP
-        slope = np.exp(_log_softmax(hidden @ groups + group_bias))
-        slope[np.arange(n), group] -= 1
-        back = slope @ groups.T
-        groups -= rate / n * (hidden.T @ slope)
-        group_bias -= rate / n * slope.sum(axis=0)
-        for g in np.unique(group).tolist():
-            rows = np.flatnonzero(group == g)
-            slope = np.exp(_log_softmax(hidden[rows] @ members[g] + member_bias[g]))
-            slope[np.arange(len(rows)), member[rows]] -= 1
-            back[rows] += slope @ members[g].T
-            members[g] -= rate / n * (hidden[rows].T @ slope)
-            member_bias[g] -= rate / n * slope.sum(axis=0)
-        back *= 1 - hidden**2
-        to_inputs = (back @ inner.T).reshape(-1, table.shape[1])
-        inner -= rate / n * (inputs.T @ back)
-        flat = around.ravel()
+        among, within = self._scores(hidden, slices)
+        among, within = _loss_slope(among, codes // GROUP), _loss_slope(within, codes % GROUP)
+        rate /= len(codes)
+        back = groups @ among
+        groups -= rate * (hidden @ among.T)
+        group_bias -= rate * among.sum(axis=1)
+        for g, part in slices:
+            back[:, part] += members[g] @ within[:, part]
+            members[g] -= rate * (hidden[:, part] @ within[:, part].T)
+            member_bias[g] -= rate * within[:, part].sum(axis=1)
+        back *= np.square(1 - np.abs(hidden))
+        to_inputs = (inner @ back).reshape(len(WINDOW), table.shape[1], -1)
+        inner -= rate * (back @ inputs).T
+        flat = around.T.ravel()
         for k in range(table.shape[1]):
-            table[:, k] -= rate / n * np.bincount(flat, to_inputs[:, k], len(table)).astype(np.float32)
+            table[:, k] -= rate * np.bincount(flat, to_inputs[:, k].ravel(), len(table)).astype(np.float32)
 
 
 def _windows(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(codes around, codes, first word of every row) for runs of whole texts."""
     for chunk in word_chunks(column):
         codes = vocabulary.codes(chunk.hashes(lower=True))
-        rows = chunk.rows_of_words()
-        around = np.zeros((len(codes), len(WINDOW)), np.int64)
-        for k, shift in enumerate(WINDOW):
-            at = np.arange(len(codes)) + shift
-            inside = (at >= 0) & (at < len(codes))
-            inside[inside] = rows[at[inside]] == rows[inside]
-            around[inside, k] = codes[at[inside]]
+        # Empty places between the texts keep them from seeing each other's words.
+        gap = max(WINDOW)
+        at = np.arange(len(codes)) + gap * (1 + chunk.rows_of_words())
+        spaced = np.zeros(len(codes) + gap * (len(chunk.first) + 1), np.int64)
+        spaced[at] = codes
+        around = np.stack([spaced[at + shift] for shift in WINDOW], axis=1)
         yield around, codes, chunk.first
 
 
@@ -188,8 +217,8 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork,
         def score(batch: pa.RecordBatch) -> list:
             sizes, sums = [], []
             for around, codes, first in _windows(batch.column(text_col), shared.value[0]):
-                chance = [shared.value[1].log_chance(around[i:i + 65536], codes[i:i + 65536])
-                          for i in range(0, len(codes), 65536)]
+                chance = [shared.value[1].log_chance(around[i:i + 4 * STEP], codes[i:i + 4 * STEP])
+                          for i in range(0, len(codes), 4 * STEP)]
                 total = np.concatenate([[0.0], np.cumsum(np.concatenate(chance or [[]]), dtype=np.float64)])
                 sizes.append(np.diff(first))
                 sums.append(np.diff(total[first]))
