@@ -5,15 +5,17 @@ is the list of all signatures, sorted from another place in them on, so that
 similar sets stand close together in most trees. Sets that share the first
 values form a region; a large region is cut where longer common prefixes end.
 Within a region every set is compared with every other by a short sketch, and
-only the best partners become candidates, whose similarity is confirmed on the
-full sets. Sets that are connected already need no further links, so the rounds
-that follow look at what is still apart, until no candidate is left untested.
+the best partner of each becomes a candidate, whose similarity is confirmed on
+the full sets. Sets that are connected already need no further links, so later
+rounds look only at what is still apart. Once most candidates fail, the regions
+where sets of different components still look alike are settled on the full
+sets, each region at once, so that no table of pairs is ever written.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ TREES = VALUES // DEPTH
 SORTED = 12
 BINS = 256
 MAX_REGION = 512
+COLUMNS = 8192
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -90,9 +93,8 @@ def _sign(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, set_key binary, signature binary, sketch binary")
 
 
-def _region_partners(sketch: np.ndarray, components: np.ndarray, similarity: float,
-                     most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
-    """(row, partner, likeness) of the best partners in other components, and whether there were more."""
+def _likeness(sketch: np.ndarray, sizes: np.ndarray, components: np.ndarray, similarity: float) -> np.ndarray:
+    """How similar each pair of sets looks; 0 for sets of one component and pairs that are surely below the limit."""
     n = len(sketch)
     equal = np.zeros((n, n), np.uint16)
     for column in np.ascontiguousarray(sketch.T):
@@ -101,59 +103,143 @@ def _region_partners(sketch: np.ndarray, components: np.ndarray, similarity: flo
     empty = empty @ empty.T
     filled = np.maximum(1, BINS - empty)
     likeness = (equal - empty) / filled
-    # A similar pair falls below this with a probability of 0.0002.
-    likeness[likeness < similarity - 3.5 * np.sqrt(similarity * (1 - similarity) / filled)] = 0
-    likeness[components[:, None] == components] = 0
-    if most == 1:
-        rows, partners = np.arange(n), likeness.argmax(axis=1)
-    else:
-        partners = np.argsort(-likeness, axis=1, kind="stable")[:, :most]
-        rows, partners = np.repeat(np.arange(n), partners.shape[1]), partners.ravel()
-    good = likeness[rows, partners] > 0
-    return rows[good], partners[good], likeness[rows, partners][good], bool(((likeness > 0).sum(axis=1) > most).any())
-
-
-def _candidates(sets: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Candidate links (a, b, source, likeness, more) between sets of different components."""
+    likeness[(components[:, None] == components)
+             | (likeness < similarity - 0.5 / filled - 3.5 * np.sqrt(similarity * (1 - similarity) / filled))] = 0
+    # The bins draw from the two sets' union without putting back, so sets with
+    # few more shingles than bins are known almost exactly. A similar pair falls
+    # below this with a probability of about 0.0002.
+    x, y = np.nonzero(likeness)
+    drawn, rest = filled[x, y], np.maximum(1, (sizes[x] + sizes[y]) / (1 + similarity) - 1)
+    spread = similarity * (1 - similarity) * np.maximum(0, (1 + 1 / rest) / drawn - 1 / rest)
+    low = likeness[x, y] < similarity - 0.5 / drawn - 3.5 * np.sqrt(spread)
+    likeness[x[low], y[low]] = 0
+    return likeness
+
+
+def _over_regions(sets: DataFrame, fields: str,
+                  settle: Callable[[bytes, np.ndarray, np.ndarray, np.ndarray], list], similarity: float) -> DataFrame:
+    """What ``settle`` makes of each region's name, ids, components and likeness matrix, as columns ``fields``."""
+    names = [field.split()[0] for field in fields.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        parts: list[int] = []
-        labels: list[bytes] = []
-        drawn: list[bytes] = []
+        rows: list[tuple[bytes, int, int, int, bytes]] = []
 
-        def settle() -> Iterator[pa.RecordBatch]:
+        def settled() -> Iterator[pa.RecordBatch]:
+            labels, ids, parts, sizes, drawn = zip(*rows)
             if len(set(parts)) > 1:
-                sketch = np.frombuffer(b"".join(drawn), np.uint8).reshape(len(ids), BINS)
-                rows, partners, likeness, more = _region_partners(sketch, np.array(parts), similarity, most)
-                at = np.array(ids)
-                a, b = at[rows], at[partners]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(a),
-                                                      pa.array(likeness.astype(np.float64)), pa.array([more] * len(a))],
-                                                     ["a", "b", "source", "likeness", "more"])
-            for values in (ids, parts, labels, drawn):
-                values.clear()
+                sketch, parts = np.frombuffer(b"".join(drawn), np.uint8).reshape(len(ids), BINS), np.array(parts)
+                likeness = _likeness(sketch, np.array(sizes), parts, similarity)
+                if likeness.any():
+                    name = labels[0] + ids[0].to_bytes(8, "big", signed=True)
+                    yield pa.RecordBatch.from_arrays(settle(name, np.array(ids), parts, likeness), names)
+            rows.clear()
 
         for batch in batches:
-            for label, own, component, sketch in zip(*(column.to_pylist() for column in batch.columns)):
-                if labels and (label[:2 + 2 * DEPTH] != labels[-1][:2 + 2 * DEPTH] or len(labels) >= MAX_REGION):
-                    yield from settle()
-                for values, value in ((ids, own), (parts, component), (labels, label), (drawn, sketch)):
-                    values.append(value)
-        yield from settle()
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if rows and (row[0][:2 + 2 * DEPTH] != rows[-1][0][:2 + 2 * DEPTH] or len(rows) >= MAX_REGION):
+                    yield from settled()
+                rows.append(row)
+        if rows:
+            yield from settled()
 
     # The tree's number, then the signature from that tree's place on and round to its start.
     label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")),
                                F.substring(F.concat("signature", "signature"), 2 * DEPTH * t + 1, 2 * SORTED))
-    trees = sets.select("id", "component", "sketch", F.explode(F.array(*[
+    trees = sets.select("id", "component", "n_shingles", "sketch", F.explode(F.array(*[
         F.struct(label(t).alias("label"), F.xxhash64(F.lit(t), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH))
                  .alias("region")) for t in range(TREES)])).alias("tree"))
     # Only regions that hold sets of different components are sorted.
     apart = (trees.groupBy("tree.region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("region"))
-    rows = trees.select("tree.label", "id", "component", "sketch", "tree.region").join(apart, "region", "left_semi").drop("region")
-    return (rows.repartitionByRange("label").sortWithinPartitions("label")
-            .mapInArrow(run, "a long, b long, source long, likeness double, more boolean"))
+    rows = (trees.select("tree.label", "id", "component", "n_shingles", "sketch", "tree.region")
+            .join(apart, "region", "left_semi").drop("region"))
+    return rows.repartitionByRange("label").sortWithinPartitions("label").mapInArrow(run, fields)
+
+
+def _best_partners(sets: DataFrame, similarity: float) -> DataFrame:
+    """Every set's link (a, b) with the set of another component that looks most like it in any tree."""
+    def settle(name: bytes, ids: np.ndarray, parts: np.ndarray, likeness: np.ndarray) -> list:
+        best = likeness.argmax(axis=1)
+        value = likeness[np.arange(len(ids)), best]
+        rows = np.flatnonzero(value)
+        return [pa.array(ids[rows]), pa.array(ids[best[rows]]), pa.array(value[rows].astype(np.float64))]
+
+    found = _over_regions(sets, "id long, partner long, likeness double", settle, similarity)
+    best = found.groupBy("id").agg(F.max_by("partner", F.struct("likeness", "partner")).alias("partner"))
+    return best.select(F.greatest("id", "partner").alias("a"), F.least("id", "partner").alias("b")).distinct()
+
+
+def _open_regions(sets: DataFrame, similarity: float) -> DataFrame:
+    """The sets (region, id, component) of every region that look like sets of other components there."""
+    def settle(name: bytes, ids: np.ndarray, parts: np.ndarray, likeness: np.ndarray) -> list:
+        rows = np.flatnonzero(likeness.any(axis=1))
+        return [pa.array([name] * len(rows), pa.binary()), pa.array(ids[rows]), pa.array(parts[rows])]
+
+    return _over_regions(sets, "region binary, id long, component long", settle, similarity)
+
+
+def _joined(sets: list[np.ndarray], components: np.ndarray, percent: int) -> np.ndarray:
+    """For each of some sets, the first that it is connected with by similar sets or by components."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    _, at, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one set only are in no intersection; the others get a column each.
+    column = np.cumsum(uses > 1) - 1
+    shared = uses[at] > 1
+    rows, at = np.repeat(np.arange(n), sizes)[shared], column[at[shared]]
+    order = np.argsort(at, kind="stable")
+    rows, at = rows[order], at[order]
+    both = np.zeros((n, n), np.float32)
+    for low in range(0, int((uses > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(at, [low, low + COLUMNS]))
+        has = np.zeros((n, COLUMNS), np.float32)
+        has[rows[part], at[part] - low] = 1
+        both += has @ has.T
+    both = both.astype(np.int64)
+    linked = ((both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both))) | (components[:, None] == components)
+    first = np.arange(n)
+    while True:
+        lower = np.where(linked, first, n).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _region_links(members: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each region, found on the full sets."""
+    percent = round(100 * similarity)
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in word_chunks(batch.column("text")):
+                shingles, first = shingle_sets(chunk, size)
+                data, cuts = memoryview(shingles.tobytes()), (8 * first).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(chunk.row, len(cuts) - 1),
+                     pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["id", "shingles"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[bytes, int, int, bytes]] = []
+
+        def settled() -> pa.RecordBatch:
+            _, ids, parts, data = zip(*rows)
+            ids, parts = np.array(ids), np.array(parts)
+            first = _joined([np.frombuffer(d, np.uint64) for d in data], parts, percent)
+            new = parts != parts[first]
+            rows.clear()
+            return pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(ids[first[new]])], ["a", "b"])
+
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if rows and row[0] != rows[-1][0]:
+                    yield settled()
+                rows.append(row)
+        if rows:
+            yield settled()
+
+    sets = (docs.join(members.select("id").distinct(), "id", "left_semi").select("id", "text")
+            .mapInArrow(full, "id long, shingles binary"))
+    return (members.join(sets, "id").select("region", "id", "component", "shingles")
+            .repartition("region").sortWithinPartitions("region").mapInArrow(run, "a long, b long"))
 
 
 def _confirmed(links: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -189,35 +275,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
     alone, with a null component. A pair at the threshold is found with a
     probability above 0.999.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = staged(_sign(rows, size), "signatures")
     # Equal sets are one node, however many documents have them.
     sets = staged(signed.where("n_shingles > 0 and id is not null").groupBy("set_key")
-                  .agg(F.min("id").alias("id"), F.first("signature").alias("signature"),
-                                             F.first("sketch").alias("sketch")).dropDuplicates(["id"]), "shingle-sets")
-    nodes = sets.select("id", "signature", "sketch", F.col("id").alias("component"))
+                  .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")])
+                  .dropDuplicates(["id"]), "shingle-sets")
+    nodes = sets.withColumn("component", F.col("id"))
     texts = rows.where("id is not null")
-    links = tested = None
-    most = 1
-    while True:
-        found = staged(_candidates(nodes, similarity, most), "near-candidates")
-        n_found, more = found.agg(F.count(F.lit(1)), F.max("more")).first()
-        if not n_found:
-            break
-        if most == 1:
-            found = found.groupBy("source").agg(
-                F.max_by(F.struct("a", "b"), F.struct("likeness", "a", "b")).alias("link")).select("link.*")
-        fresh = found.select("a", "b").distinct()
-        fresh = staged(fresh.join(tested, ["a", "b"], "left_anti") if tested else fresh, "near-tests")
-        tested = tested.unionByName(fresh) if tested else fresh
-        confirmed = staged(_confirmed(fresh, texts, size, similarity), "near-links")
-        links = links.unionByName(confirmed) if links else confirmed
-        components = staged(connected_components(links), "near-components")
-        nodes = (sets.join(components, F.col("id") == F.col("node"), "left")
-                 .select("id", "signature", "sketch", F.coalesce("component", "id").alias("component")))
-        if most > 1 and not more:
-            break
-        most *= 8
+    links = spark.createDataFrame([], "a long, b long")
+
+    def with_links(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        every = links.unionByName(found)
+        components = staged(connected_components(every), "near-components")
+        return every, (sets.join(components, F.col("id") == F.col("node"), "left")
+                       .select(*sets.columns, F.coalesce("component", "id").alias("component")))
+
+    # Most sets find their component through the partner that looks best ...
+    tested, linked = 1, 1
+    while linked and 2 * linked >= tested:
+        tests = staged(_best_partners(nodes, similarity), "near-tests")
+        confirmed = staged(_confirmed(tests, texts, size, similarity), "near-links")
+        tested, linked = tests.count(), confirmed.count()
+        if linked:
+            links, nodes = with_links(confirmed)
+    # ... and what still looks alike across components is compared on the full sets, region by region.
+    if tested:
+        members = staged(_open_regions(nodes, similarity), "near-regions")
+        links, nodes = with_links(staged(_region_links(members, texts, size, similarity), "near-links"))
     keys = sets.join(nodes.select("id", "component"), "id").select("set_key", "component")
     return (signed.join(keys, "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
