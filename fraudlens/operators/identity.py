@@ -134,15 +134,21 @@ def latest_approved_application(applications: DataFrame) -> DataFrame:
     return latest_per_key(a, "application_key", "load_ts").distinct()
 
 
+def statement_position(accounts: DataFrame, statements: DataFrame,
+                       placeholder: str = codes.PLACEHOLDER_FAMILY) -> DataFrame:
+    """Per family: the largest limit and balance on its open cards' latest statements."""
+    open_rows = accounts.where((F.trim("family_id") != placeholder) & open_row())
+    fam_cards = open_rows.select("family_id", F.trim("card_id").alias("card_id")).distinct()
+    return (fam_cards.join(latest_card_statement(statements), "card_id")
+            .groupBy("family_id").agg(F.max("credit_limit").alias("credit_limit"),
+                                      F.max("balance").alias("balance")))
+
+
 def credit_position(accounts: DataFrame, statements: DataFrame, applications: DataFrame,
                     placeholder: str = codes.PLACEHOLDER_FAMILY) -> DataFrame:
     """Per family with an open card: limit, balance, open-to-buy, utilisation, original limit."""
     open_rows = accounts.where((F.trim("family_id") != placeholder) & open_row())
-    fam_cards = open_rows.select("family_id", F.trim("card_id").alias("card_id")).distinct()
-    stmt = latest_card_statement(statements)
-    pos = (fam_cards.join(stmt, "card_id")
-           .groupBy("family_id").agg(F.max("credit_limit").alias("credit_limit"),
-                                     F.max("balance").alias("balance")))
+    pos = statement_position(accounts, statements, placeholder)
     fam_apps = (accounts.where(F.trim("family_id") != placeholder)
                 .select("family_id", F.trim("application_key").alias("application_key"))
                 .where(F.col("application_key").isNotNull() & (F.col("application_key") != ""))

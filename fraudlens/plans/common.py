@@ -70,27 +70,29 @@ def in_months(first: dt.date, last: dt.date):
 
 
 def windowed_auths(spark: SparkSession, root: str, run_day, max_age: int = 90,
-                   store: str | None = None) -> DataFrame:
+                   store: str | None = None, auths: DataFrame | None = None) -> DataFrame:
     """Replay-free authorizations with 1 <= age <= max_age, plus an ``age`` column.
 
     The age filter runs before replay removal: replays share their event
     date, so only the window's rows are shuffled for de-duplication. With
     ``store`` (a replay-free authorization store, see
     :mod:`fraudlens.plans.auth_store`) the rows are read from it and need no
-    de-duplication at all.
+    de-duplication at all. ``auths`` are raw authorizations to use in place of
+    the whole feed.
     """
     r = as_date(run_day)
     window = (F.col("event_date") >= F.lit(r - dt.timedelta(days=max_age))) & (F.col("event_date") < F.lit(r))
     if store is not None:
         rows = spark.read.parquet(store).where(window)
     else:
-        raw = feed(spark, root, "card_auths").where(in_months(r - dt.timedelta(days=max_age), r - dt.timedelta(days=1)))
+        auths = auths if auths is not None else feed(spark, root, "card_auths")
+        raw = auths.where(in_months(r - dt.timedelta(days=max_age), r - dt.timedelta(days=1)))
         rows = clean.drop_replays(clean.normalize_auth_columns(raw).where(window))
     return rows.withColumn("age", F.datediff(F.lit(r), F.col("event_date")))
 
 
 def auth_accounts(spark: SparkSession, root: str, run_day, fmap: DataFrame | None = None,
-                  store: str | None = None) -> DataFrame:
+                  store: str | None = None, auths: DataFrame | None = None) -> DataFrame:
     """Families with any authorization dated before the run day (the account list).
 
     Needs only the token and date parts, so the scan reads four columns (two
@@ -102,7 +104,7 @@ def auth_accounts(spark: SparkSession, root: str, run_day, fmap: DataFrame | Non
     if store is not None:
         toks = spark.read.parquet(store).where(F.col("event_date") < F.lit(r)).select("card_token").distinct()
     else:
-        toks = (feed(spark, root, "card_auths")
+        toks = ((auths if auths is not None else feed(spark, root, "card_auths"))
                 .where(date_from_parts("yy", "mm", "dd") < F.lit(r))
                 .select("card_token").distinct())
     fmap = fmap if fmap is not None else family_map(spark, root)

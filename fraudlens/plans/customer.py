@@ -40,7 +40,7 @@ def customer_profile_values(spark: SparkSession, root: str, run_day=DEFAULT_RUN_
     tmap = identity.token_customers(feed(spark, root, "card_tokens"), feed(spark, root, "customer_matches"))
     events = windowed_auths(spark, root, run_day, 31)
     foreign = (is_sale() & F.coalesce(F.col("merchant_country") != codes.HOME_COUNTRY, F.lit(False))
-               & F.coalesce(F.col("strategy") != exempt_strategy, F.lit(True)))
+               & F.coalesce(F.col("strategy") != exempt_strategy, F.lit(False)))
     specs = [WindowSpec("amount_mean_{n}d", W.MEAN, (30,), is_sale(), amount_col(), scale=2),
              WindowSpec("amount_std_{n}d", W.STD, (30,), is_sale(), amount_col(), scale=2),
              WindowSpec("count_{n}d", W.COUNT, (30, 1), is_sale()),

@@ -41,7 +41,7 @@ CUSTOMER_PROFILE_30D_LOAD_SQL = f"""WITH {AUTH_EVENTS_CTE},
           avg(amount::DOUBLE) FILTER (WHERE age BETWEEN 1 AND 30) AS m30,
           stddev_pop(amount::DOUBLE) FILTER (WHERE age BETWEEN 1 AND 30) AS s30,
           count(*) FILTER (WHERE age BETWEEN 1 AND 30) AS c30, count(*) FILTER (WHERE age = 1) AS c1,
-          bool_or(age = 1 AND coalesce(merchant_country <> '840', false) AND coalesce(strategy <> 'EXM', true)) AS fx
+          bool_or(age = 1 AND coalesce(merchant_country <> '840', false) AND coalesce(strategy <> 'EXM', false)) AS fx
         FROM sales GROUP BY customer_id),
   dd AS (SELECT customer_id, age, count(*)::DOUBLE AS n FROM sales WHERE age BETWEEN 2 AND 31 GROUP BY 1, 2),
   ad AS (SELECT customer_id, avg(n) AS dm, stddev_pop(n) AS ds FROM dd GROUP BY 1),

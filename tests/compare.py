@@ -10,7 +10,7 @@ import duckdb
 
 FEED_TABLES = ("card_auths", "card_accounts", "card_tokens", "customer_matches", "card_statements",
                "credit_applications", "fraud_cases", "case_transactions", "profile_changes",
-               "call_sessions", "auth_checks", "decision_stream", "documents")
+               "call_sessions", "auth_checks", "decision_stream", "documents", "card_networks")
 
 
 def duck(root: str):
