@@ -7,7 +7,7 @@ values form a region; a large region is cut where longer common prefixes end.
 Within a region every set is compared with every other by a short sketch, and
 the best partner of each becomes a candidate, whose similarity is confirmed on
 the full sets. Sets that are connected already need no further links, so later
-rounds look only at what is still apart. Once most candidates fail, the regions
+rounds look only at what is still apart. Once a quarter of the candidates fail, the regions
 where sets of different components still look alike are settled on the full
 sets, each region at once, so that no table of pairs is ever written.
 """
@@ -294,7 +294,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
 
     # Most sets find their component through the partner that looks best ...
     tested, linked = 1, 1
-    while linked and 2 * linked >= tested:
+    while linked and 4 * linked >= 3 * tested:
         tests = staged(_best_partners(nodes, similarity), "near-tests")
         confirmed = staged(_confirmed(tests, texts, size, similarity), "near-links")
         tested, linked = tests.count(), confirmed.count()
