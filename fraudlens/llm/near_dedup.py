@@ -7,15 +7,17 @@ values form a region; a large region is cut where longer common prefixes end.
 Within a region every set is compared with every other by a short sketch, and
 the best partner of each becomes a candidate, whose similarity is confirmed on
 the full sets. Sets that are connected already need no further links, so later
-rounds look only at what is still apart. Once a quarter of the candidates fail, the regions
-where sets of different components still look alike are settled on the full
-sets, each region at once, so that no table of pairs is ever written.
+rounds look only at what is still apart. Once a quarter of the candidates fail,
+every region is compared whole: its sets are dealt into blocks, and each two
+blocks that hold different components meet. Sets that still look alike there are
+settled on the full sets, so that no table of pairs is ever written.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -93,89 +95,136 @@ def _sign(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, set_key binary, signature binary, sketch binary")
 
 
-def _likeness(sketch: np.ndarray, sizes: np.ndarray, components: np.ndarray, similarity: float) -> np.ndarray:
-    """How similar each pair of sets looks; 0 for sets of one component and pairs that are surely below the limit."""
-    n = len(sketch)
-    equal = np.zeros((n, n), np.uint16)
-    for column in np.ascontiguousarray(sketch.T):
-        equal += column[:, None] == column
+def _likeness(sketch: np.ndarray, sizes: np.ndarray, components: np.ndarray, similarity: float,
+              left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How similar each set of ``left`` looks to each of ``right``.
+
+    It is 0 for sets of one component and pairs that are surely below the limit.
+    """
+    equal = np.zeros((len(left), len(right)), np.uint16)
+    for x, y in zip(np.ascontiguousarray(sketch[left].T), np.ascontiguousarray(sketch[right].T)):
+        equal += x[:, None] == y
     empty = (sketch == 0).astype(np.float32)
-    empty = empty @ empty.T
+    empty = empty[left] @ empty[right].T
     filled = np.maximum(1, BINS - empty)
     likeness = (equal - empty) / filled
-    likeness[(components[:, None] == components)
+    likeness[(components[left][:, None] == components[right])
              | (likeness < similarity - 0.5 / filled - 3.5 * np.sqrt(similarity * (1 - similarity) / filled))] = 0
     # The bins draw from the two sets' union without putting back, so sets with
     # few more shingles than bins are known almost exactly. A similar pair falls
     # below this with a probability of about 0.0002.
     x, y = np.nonzero(likeness)
-    drawn, rest = filled[x, y], np.maximum(1, (sizes[x] + sizes[y]) / (1 + similarity) - 1)
+    drawn, rest = filled[x, y], np.maximum(1, (sizes[left[x]] + sizes[right[y]]) / (1 + similarity) - 1)
     spread = similarity * (1 - similarity) * np.maximum(0, (1 + 1 / rest) / drawn - 1 / rest)
     low = likeness[x, y] < similarity - 0.5 / drawn - 3.5 * np.sqrt(spread)
     likeness[x[low], y[low]] = 0
     return likeness
 
 
-def _over_regions(sets: DataFrame, fields: str,
-                  settle: Callable[[bytes, np.ndarray, np.ndarray, np.ndarray], list], similarity: float) -> DataFrame:
-    """What ``settle`` makes of each region's name, ids, components and likeness matrix, as columns ``fields``."""
-    names = [field.split()[0] for field in fields.split(", ")]
+def _in_trees(sets: DataFrame) -> DataFrame:
+    """Every set once per tree, with its sorting label and its region there."""
+    # The tree's number, then the signature from that tree's place on and round to its start.
+    label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")),
+                               F.substring(F.concat("signature", "signature"), 2 * DEPTH * t + 1, 2 * SORTED))
+    return sets.select("id", "component", "n_shingles", "sketch", F.explode(F.array(*[
+        F.struct(label(t).alias("label"), F.xxhash64(F.lit(t), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH))
+                 .alias("region")) for t in range(TREES)])).alias("tree")).select("tree.*", "id", "component", "n_shingles", "sketch")
+
+
+def _cut(labels: list[bytes]) -> int:
+    """The place in the second half of some sorted labels where the longest common prefixes end."""
+    half = len(labels) // 2
+    shared = [len(os.path.commonprefix(pair)) // 2 for pair in zip(labels[half - 1:], labels[half:])]
+    return half + shared.index(min(shared))
+
 
+def _best_partners(sets: DataFrame, similarity: float) -> DataFrame:
+    """Every set's link (a, b) with the set of another component that looks most like it near it in any tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[bytes, int, int, int, bytes]] = []
 
-        def settled() -> Iterator[pa.RecordBatch]:
-            labels, ids, parts, sizes, drawn = zip(*rows)
+        def settled(end: int) -> Iterator[pa.RecordBatch]:
+            _, ids, parts, sizes, drawn = zip(*rows[:end])
+            del rows[:end]
             if len(set(parts)) > 1:
-                sketch, parts = np.frombuffer(b"".join(drawn), np.uint8).reshape(len(ids), BINS), np.array(parts)
-                likeness = _likeness(sketch, np.array(sizes), parts, similarity)
-                if likeness.any():
-                    name = labels[0] + ids[0].to_bytes(8, "big", signed=True)
-                    yield pa.RecordBatch.from_arrays(settle(name, np.array(ids), parts, likeness), names)
-            rows.clear()
+                ids, every = np.array(ids), np.arange(len(ids))
+                likeness = _likeness(np.frombuffer(b"".join(drawn), np.uint8).reshape(len(ids), BINS), np.array(sizes),
+                                     np.array(parts), similarity, every, every)
+                best = likeness.argmax(axis=1)
+                value = likeness[every, best]
+                found = np.flatnonzero(value)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[best[found]]),
+                                                  pa.array(value[found].astype(np.float64))], ["id", "partner", "likeness"])
 
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if rows and (row[0][:2 + 2 * DEPTH] != rows[-1][0][:2 + 2 * DEPTH] or len(rows) >= MAX_REGION):
-                    yield from settled()
+                if rows and row[0][:2 + 2 * DEPTH] != rows[-1][0][:2 + 2 * DEPTH]:
+                    yield from settled(len(rows))
+                elif len(rows) >= MAX_REGION:
+                    yield from settled(_cut([r[0] for r in rows]))
                 rows.append(row)
         if rows:
-            yield from settled()
+            yield from settled(len(rows))
 
-    # The tree's number, then the signature from that tree's place on and round to its start.
-    label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")),
-                               F.substring(F.concat("signature", "signature"), 2 * DEPTH * t + 1, 2 * SORTED))
-    trees = sets.select("id", "component", "n_shingles", "sketch", F.explode(F.array(*[
-        F.struct(label(t).alias("label"), F.xxhash64(F.lit(t), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH))
-                 .alias("region")) for t in range(TREES)])).alias("tree"))
+    trees = _in_trees(sets)
     # Only regions that hold sets of different components are sorted.
-    apart = (trees.groupBy("tree.region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = (trees.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("region"))
-    rows = (trees.select("tree.label", "id", "component", "n_shingles", "sketch", "tree.region")
-            .join(apart, "region", "left_semi").drop("region"))
-    return rows.repartitionByRange("label").sortWithinPartitions("label").mapInArrow(run, fields)
-
-
-def _best_partners(sets: DataFrame, similarity: float) -> DataFrame:
-    """Every set's link (a, b) with the set of another component that looks most like it in any tree."""
-    def settle(name: bytes, ids: np.ndarray, parts: np.ndarray, likeness: np.ndarray) -> list:
-        best = likeness.argmax(axis=1)
-        value = likeness[np.arange(len(ids)), best]
-        rows = np.flatnonzero(value)
-        return [pa.array(ids[rows]), pa.array(ids[best[rows]]), pa.array(value[rows].astype(np.float64))]
-
-    found = _over_regions(sets, "id long, partner long, likeness double", settle, similarity)
+    found = (trees.join(apart, "region", "left_semi").drop("region")
+             .repartitionByRange("label").sortWithinPartitions("label").mapInArrow(run, "id long, partner long, likeness double"))
     best = found.groupBy("id").agg(F.max_by("partner", F.struct("likeness", "partner")).alias("partner"))
     return best.select(F.greatest("id", "partner").alias("a"), F.least("id", "partner").alias("b")).distinct()
 
 
-def _open_regions(sets: DataFrame, similarity: float) -> DataFrame:
-    """The sets (region, id, component) of every region that look like sets of other components there."""
-    def settle(name: bytes, ids: np.ndarray, parts: np.ndarray, likeness: np.ndarray) -> list:
-        rows = np.flatnonzero(likeness.any(axis=1))
-        return [pa.array([name] * len(rows), pa.binary()), pa.array(ids[rows]), pa.array(parts[rows])]
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Every region dealt into blocks, once per two blocks that have to meet (columns ``meeting`` and ``block``).
+
+    Any two sets of different components meet. The sets of a region's largest
+    component only meet the others, so a region that is nearly connected needs few meetings.
+    """
+    trees = _in_trees(sets).drop("label")
+    blocks = lambda n: F.when(F.col("n") > MAX_REGION, F.ceil(n / MAX_REGION))
+    regions = (trees.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("region").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+               .where("main.n < n")
+               .select("region", F.col("main.component").alias("main"),
+                       F.coalesce(blocks(F.col("n") - F.col("main.n")), F.lit(1)).alias("others"),
+                       F.coalesce(blocks(F.col("main.n")), F.lit(0)).alias("mains")))
+    in_main = (F.col("mains") > 0) & (F.col("component") == F.col("main"))
+    dealt = trees.join(regions, "region").withColumn("block", F.when(
+        in_main, F.expr("others + pmod(xxhash64(id), mains)")).otherwise(F.expr("pmod(xxhash64(id), others)")))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
+        in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1))))
+    return met.select(F.concat_ws(" ", "region", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+                      "block", "id", "component", "n_shingles", "sketch")
+
+
+def _alike_sets(sets: DataFrame, similarity: float) -> DataFrame:
+    """The sets (region, id, component) that look like sets of other components, by the meeting where they do."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[str, int, int, int, int, bytes]] = []
+
+        def settled() -> Iterator[pa.RecordBatch]:
+            names, blocks, ids, parts, sizes, drawn = zip(*rows)
+            rows.clear()
+            ids, parts, blocks = np.array(ids), np.array(parts), np.array(blocks)
+            left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+            likeness = _likeness(np.frombuffer(b"".join(drawn), np.uint8).reshape(len(ids), BINS), np.array(sizes), parts,
+                                 similarity, left, right)
+            found = np.union1d(left[likeness.any(axis=1)], right[likeness.any(axis=0)])
+            yield pa.RecordBatch.from_arrays([pa.array([names[0]] * len(found), pa.string()), pa.array(ids[found]),
+                                              pa.array(parts[found])], ["region", "id", "component"])
+
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if rows and row[0] != rows[-1][0]:
+                    yield from settled()
+                rows.append(row)
+        if rows:
+            yield from settled()
 
-    return _over_regions(sets, "region binary, id long, component long", settle, similarity)
+    return (_meetings(sets).repartition("meeting").sortWithinPartitions("meeting")
+            .mapInArrow(run, "region string, id long, component long"))
 
 
 def _joined(sets: list[np.ndarray], components: np.ndarray, percent: int) -> np.ndarray:
@@ -218,7 +267,7 @@ def _region_links(members: DataFrame, docs: DataFrame, size: int, similarity: fl
                      pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["id", "shingles"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[bytes, int, int, bytes]] = []
+        rows: list[tuple[str, int, int, bytes]] = []
 
         def settled() -> pa.RecordBatch:
             _, ids, parts, data = zip(*rows)
@@ -300,9 +349,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
         tested, linked = tests.count(), confirmed.count()
         if linked:
             links, nodes = with_links(confirmed)
-    # ... and what still looks alike across components is compared on the full sets, region by region.
-    if tested:
-        members = staged(_open_regions(nodes, similarity), "near-regions")
+    # ... and what still looks alike across components anywhere in a region is compared on the full sets.
+    members = staged(_alike_sets(nodes, similarity), "near-regions")
+    if not members.isEmpty():
         links, nodes = with_links(staged(_region_links(members, texts, size, similarity), "near-links"))
     keys = sets.join(nodes.select("id", "component"), "id").select("set_key", "component")
     return (signed.join(keys, "set_key", "left")

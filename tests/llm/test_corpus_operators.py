@@ -91,6 +91,23 @@ def test_near_duplicates(docs, empty, texts):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_thousands_of_look_alikes(spark):
+    """Versions of one text that are too different to be linked, but for one partner each (0.851 similar)."""
+    rnd, base, versions = random.Random(1), [f"w{i}" for i in range(300)], []
+    for pair in range(2500):
+        places = rnd.sample(range(1, 299, 3), 12)
+        for side in (0, 1):
+            words = list(base)
+            for k in places[:4]:
+                words[k] = f"p{pair}k{k}"
+            for k in places[4 + 4 * side:8 + 4 * side]:
+                words[k] = f"p{pair}s{side}k{k}"
+            versions.append((2 * pair + side, " ".join(words)))
+    docs = spark.createDataFrame(versions, "doc_id long, text string").repartition(4)
+    found = near_dedup.near_duplicates(docs, size=3, similarity=0.85)
+    assert found.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_benchmark_passages(spark, docs, empty, texts):
     items = [("b", " ".join(texts[3].split()[:14]).upper() if len(texts[3].split()) > 14 else texts[30][:90]),
              ("a", "o'CLOCK"), (None, texts[33][-60:]), ("c", None), ("d", "--")]
