@@ -2,7 +2,8 @@
 
 Every window of consecutive words is filed under one short phrase in it, the
 one with the smallest hash, so equal windows always share their phrase. Phrases
-of a single document are dropped, and the rest are confirmed window by window.
+of a single document are dropped. Short window codes tell which of the others
+may lie in a repeated window; only there, windows are compared by their full hashes.
 The documents are then dealt into shards; each shard compiles the phrases that
 occur in it into an Aho-Corasick automaton, streams its documents through it
 and compares the windows around every occurrence.
@@ -27,10 +28,10 @@ PHRASE = 4
 
 
 def _windows(chunk: WordChunk, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words of all windows that lie within one text, and a 32-bit code of each window."""
+    """First words of all windows that lie within one text, and the hash of each window."""
     sizes = np.maximum(0, np.diff(chunk.first) - window + 1)
     starts = ranges(chunk.first[:-1], sizes)
-    return starts, (span_hashes(hashes, starts, starts + window) >> np.uint64(33)).astype(np.int64)
+    return starts, span_hashes(hashes, starts, starts + window)
 
 
 def _word_codes(hashes: np.ndarray) -> np.ndarray:
@@ -38,11 +39,11 @@ def _word_codes(hashes: np.ndarray) -> np.ndarray:
 
 
 def filed_windows(chunk: WordChunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, phrase as word codes, offsets, window codes) of each run of windows that share their phrase."""
+    """(row, phrase as word codes, offsets, window hashes) of each run of windows that share their phrase."""
     hashes = chunk.hashes()
-    starts, codes = _windows(chunk, hashes, window)
+    starts, found = _windows(chunk, hashes, window)
     if not len(starts):
-        return starts, np.zeros((0, PHRASE), "<u4"), np.zeros(1, np.int64), codes
+        return starts, np.zeros((0, PHRASE), "<u4"), np.zeros(1, np.int64), found
     words = _word_codes(hashes)
     at = np.arange(len(words) - PHRASE + 1)
     grams = span_hashes(words.astype(np.uint64), at, at + PHRASE)
@@ -55,23 +56,31 @@ def filed_windows(chunk: WordChunk, window: int) -> tuple[np.ndarray, np.ndarray
     heads = np.flatnonzero(np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (rows[1:] != rows[:-1])]))
     places = starts[heads, None] + np.arange(width)
     places = starts[heads] + (grams[places] == smallest[heads, None]).argmax(axis=1)
-    return rows[heads], words[places[:, None] + np.arange(PHRASE)], np.append(heads, len(starts)), codes
+    return rows[heads], words[places[:, None] + np.arange(PHRASE)], np.append(heads, len(starts)), found
 
 
-def _file_windows(docs: DataFrame, window: int) -> DataFrame:
+def _file_windows(docs: DataFrame, window: int, full: bool) -> DataFrame:
+    """Phrase, document and windows of each run; the windows as full hashes or as codes of half their size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in word_chunks(batch.column("text")):
-                rows, phrases, offsets, codes = filed_windows(chunk, window)
+                rows, phrases, offsets, found = filed_windows(chunk, window)
+                codes = found.view(np.int64) if full else (found >> np.uint64(33)).astype(np.int32)
                 if len(rows):
                     at = pa.array(rows + chunk.row)
                     yield pa.RecordBatch.from_arrays(
                         [pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PHRASE), len(rows), [
                             None, pa.py_buffer(phrases.tobytes())]).cast(pa.binary()), batch.column("id").take(at),
-                         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes.astype(np.int32)))],
+                         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes))],
                         ["phrase", "id", "windows"])
 
-    return docs.mapInArrow(run, "phrase binary, id long, windows array<int>")
+    return docs.mapInArrow(run, f"phrase binary, id long, windows array<{'long' if full else 'int'}>")
+
+
+def _shared_windows(filed: DataFrame) -> DataFrame:
+    """Windows (phrase, code) that several documents have, with the smallest id among these as owner."""
+    return (filed.select("phrase", "id", F.explode("windows").alias("code")).groupBy("phrase", "code")
+            .agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last"))
 
 
 class RepeatFinder:
@@ -80,16 +89,12 @@ class RepeatFinder:
     def __init__(self, phrases: list[bytes], owners: np.ndarray, windows: list[np.ndarray], window: int):
         self.window = window
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        number: dict[bytes, int] = {}
-        for phrase in phrases:
-            if phrase not in number:
-                number[phrase] = len(number)
-                self.automaton.add_word(tuple(np.frombuffer(phrase, "<u4").tolist()), number[phrase])
-        if number:
+        for phrase in set(phrases):
+            self.automaton.add_word(tuple(np.frombuffer(phrase, "<u4").tolist()), 0)
+        if phrases:
             self.automaton.make_automaton()
         sizes = np.fromiter(map(len, windows), np.int64, len(windows))
-        keys = np.repeat(np.array([number[p] for p in phrases], np.int64), sizes) << 32
-        keys |= np.concatenate([*windows, np.zeros(0, np.int64)]).astype(np.int64)
+        keys = np.concatenate([*windows, np.zeros(0, np.int64)]).view(np.uint64)
         order = np.argsort(keys)
         self.keys, self.owners = keys[order], np.repeat(owners, sizes)[order]
 
@@ -97,27 +102,23 @@ class RepeatFinder:
         """Marks the words of a chunk that lie in a window which a document with a smaller id has too."""
         hashes = chunk.hashes()
         marks = np.zeros(len(hashes) + 1, np.int64)
-        starts, codes = _windows(chunk, hashes, self.window)
+        starts, found = _windows(chunk, hashes, self.window)
         if not len(self.keys) or not len(starts):
             return marks[:-1] > 0
-        found = list(self.automaton.iter(tuple(_word_codes(hashes).tolist())))
-        if not found:
-            return marks[:-1] > 0
-        last, phrase = np.array(found, np.int64).T
+        last = np.array([end for end, _ in self.automaton.iter(tuple(_word_codes(hashes).tolist()))], np.int64)
         # All windows around an occurrence, from the one that ends with it to the one that starts with it.
         width = self.window - PHRASE + 1
-        window_at = np.full(len(hashes) + 1, -1)
-        window_at[starts] = codes
+        window_at, within = np.zeros(len(hashes) + 1, np.uint64), np.zeros(len(hashes) + 1, bool)
+        window_at[starts], within[starts] = found, True
         begin = np.maximum(0, last - self.window + 1)
         sizes = last - PHRASE + 2 - begin
         for part in range(0, len(last), 100_000):
             cut = slice(part, part + 100_000)
             at = ranges(begin[cut], np.minimum(sizes[cut], width))
-            code = window_at[at]
-            keys = np.repeat(phrase[cut], np.minimum(sizes[cut], width)) << 32 | code
+            keys = window_at[at]
             place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             rows = np.searchsorted(chunk.first, at, "right") - 1
-            hit = (code >= 0) & (self.keys[place] == keys) & (self.owners[place] < ids[rows])
+            hit = within[at] & (self.keys[place] == keys) & (self.owners[place] < ids[rows])
             at = np.unique(at[hit])
             marks[at] += 1
             marks[at + self.window] -= 1
@@ -139,19 +140,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     n_shards = max(1, math.ceil(n_chars / shard_chars))
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    filed = _file_windows(rows.where("id is not null"), window)
+    filed = _file_windows(rows.where("id is not null"), window, full=False)
     several = (filed.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                .where("low < high").select("phrase"))
     recurring = staged(filed.join(several, "phrase", "left_semi"), "recurring-phrases")
-    owners = (recurring.select("phrase", "id", F.explode("windows").alias("code")).groupBy("phrase", "code")
-              .agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-              # One document has few windows under one phrase, however often the phrase recurs.
-              .groupBy("phrase", "owner").agg(F.collect_list("code").alias("windows")))
+    # Different windows can share a code, so all windows under the phrases left are filed again by full hash.
+    likely = staged(_shared_windows(recurring).select("phrase").distinct(), "likely-phrases")
+    holders = staged(recurring.join(likely, "phrase", "left_semi").select("id").distinct(), "likely-documents")
+    hashed = _file_windows(rows.join(holders, "id", "left_semi"), window, full=True).join(likely, "phrase", "left_semi")
+    # One document has few windows under one phrase, however often the phrase recurs.
+    owners = _shared_windows(hashed).groupBy("phrase", "owner").agg(F.collect_list("code").alias("windows"))
     wanted = recurring.select("phrase", shard.alias("shard")).distinct().join(owners, "phrase")
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
     def clean(texts: pa.Table, phrases: pa.Table) -> pa.Table:
-        lists = phrases.column("windows").combine_chunks() if phrases.num_rows else pa.array([], pa.list_(pa.int32()))
+        lists = phrases.column("windows").combine_chunks() if phrases.num_rows else pa.array([], pa.list_(pa.int64()))
         flat, cuts = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(lists.value_lengths().to_pylist())])
         finder = RepeatFinder(phrases.column("phrase").to_pylist(), phrases.column("owner").to_numpy(),
                               [flat[a:b] for a, b in zip(cuts[:-1], cuts[1:])], window)

@@ -8,12 +8,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from fraudlens.llm import (byte_bpe, decontamination, exact_dedup, html_text, language_id, near_dedup,
-                           pseudo_likelihood, repeated_passages, token_files, warc)
+                           pseudo_likelihood, repeated_passages, token_files, warc, words)
 from fraudlens.llm.pieces import SPLIT_PATTERN
 from fraudlens.session import scratch_path
 
@@ -73,6 +74,18 @@ def test_repeated_passages(docs, empty, texts):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_different_passages_with_equal_short_codes_stay(spark):
+    """Texts of 50 words that differ in the last one, chosen so that half of their window hashes is equal."""
+    start = " ".join(f"w{i}" for i in range(49))
+    chunks = words.word_chunks(pa.array([f"{start} x{i}" for i in range(200_000)]))
+    codes = np.concatenate([words.span_hashes(c.hashes(), c.first[:-1], c.first[1:]) >> np.uint64(33) for c in chunks])
+    _, at, uses = np.unique(codes, return_inverse=True, return_counts=True)
+    same = np.flatnonzero(uses[at] > 1).tolist()
+    assert same
+    docs = spark.createDataFrame([(i, f"{start} x{i}") for i in same], "doc_id long, text string")
+    assert repeated_passages.remove_repeated_passages(docs).where("n_removed > 0").count() == 0
+
+
 def test_near_duplicates(docs, empty, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
