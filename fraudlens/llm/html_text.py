@@ -27,7 +27,7 @@ ul""".split())
 # Elements whose content is no running text.
 LEFT_OUT = frozenset("""aside button dialog footer form header iframe input menu nav noscript object select svg
 textarea title""".split())
-RAW = "script|style|template|noscript|iframe|textarea|title|svg|head"
+RAW = "script|style|template|noscript|iframe|textarea|title|svg"
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 # Words in class names and ids that mark a part as something else than the article.
 HINTS = frozenset("""ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie

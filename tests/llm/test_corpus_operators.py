@@ -196,6 +196,12 @@ def test_main_text(spark):
     assert found[1] == "Head & line\nOne two three\nFour" and found[2] == found[3] == "" and found[4].startswith("cut")
 
 
+def test_main_text_without_end_of_head(spark):
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><script>x()</script>"
+    df = spark.createDataFrame([(1, head + "<body><p>One<p>Two"), (2, head + "<p>One<p>Two</html>")], "page_id int, html string")
+    assert [r["text"] for r in html_text.extract_main_text(df).collect()] == ["One\nTwo"] * 2
+
+
 def test_languages_of_held_out_texts(spark, sf01, empty):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     model = language_id.fit_languages(docs.where(~language_id.held_out()))
