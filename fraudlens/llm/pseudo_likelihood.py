@@ -2,12 +2,14 @@
 
 A small network sees two words on either side of a hidden one. The vocabulary
 is counted over all documents. Every part of the corpus then trains a copy of
-the network in numpy, and the copies are averaged by the words they saw. The
+the network in numpy, and the copies are averaged by the words they saw. Words
+that share a code divide its probability by how often each occurs. The
 sum of the conditional log-probabilities of all words scores a document.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fraudlens.llm.batches import with_batch_columns
 from fraudlens.llm.staging import staged
 from fraudlens.llm.words import word_chunks
 from fraudlens.sources.tables import read_table
@@ -32,11 +34,16 @@ class Vocabulary:
     """Codes of words: 0 beyond the text, then one code per frequent word, then shared codes for all others."""
 
     frequent: np.ndarray
+    # Logarithm of the occurrences of all words with each shared code and of one unseen word; 0 for other codes.
+    log_totals: np.ndarray | None = None
 
     @property
     def size(self) -> int:
         return -(-(1 + len(self.frequent) + RARE) // GROUP) * GROUP
 
+    def is_shared(self, codes: np.ndarray) -> np.ndarray:
+        return codes > len(self.frequent)
+
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         order = np.argsort(self.frequent)
         known = self.frequent[order]
@@ -133,17 +140,18 @@ class WindowNetwork:
             table[:, k] -= rate * np.bincount(flat, to_inputs[:, k].ravel(), len(table)).astype(np.float32)
 
 
-def _windows(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(codes around, codes, first word of every row) for runs of whole texts."""
+def _windows(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
+    """(codes around, codes, first word of every row, word hashes) for runs of whole texts."""
     for chunk in word_chunks(column):
-        codes = vocabulary.codes(chunk.hashes(lower=True))
+        hashes = chunk.hashes(lower=True)
+        codes = vocabulary.codes(hashes)
         # Empty places between the texts keep them from seeing each other's words.
         gap = max(WINDOW)
         at = np.arange(len(codes)) + gap * (1 + chunk.rows_of_words())
         spaced = np.zeros(len(codes) + gap * (len(chunk.first) + 1), np.int64)
         spaced[at] = codes
         around = np.stack([spaced[at + shift] for shift in WINDOW], axis=1)
-        yield around, codes, chunk.first
+        yield around, codes, chunk.first, hashes
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -158,17 +166,33 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _log_totals(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = vocabulary.codes(batch.column(0).to_numpy().view(np.uint64))
+            sums = np.bincount(codes, batch.column(1).to_numpy(), vocabulary.size).astype(np.int64)
+            found = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums[found])], ["code", "n"])
+
+    totals = np.zeros(vocabulary.size)
+    for row in counts.select("word", "n").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
+        totals[row["code"]] = row["n"]
+    return np.where(vocabulary.is_shared(np.arange(vocabulary.size)), np.log1p(totals), 0)
+
+
 def fit_network(docs: DataFrame, text_col: str = "text", frequent_words: int = 960, rounds: int = 1,
-                rate: float = 2.0) -> tuple[Vocabulary, WindowNetwork]:
-    """Train on every word of all texts.
+                rate: float = 2.0) -> tuple[Vocabulary, WindowNetwork, DataFrame]:
+    """Train on every word of all texts; the third result has the count of every word.
 
     The ``frequent_words`` most frequent words have codes of their own. Each
     partition starts from the network of the round before; the driver only
     receives a few partial averages of the size of the network.
     """
     spark = docs.sparkSession
-    top = count_words(docs, text_col).orderBy(F.desc("n"), "word").limit(frequent_words).collect()
+    counts = staged(count_words(docs, text_col), "word-counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).collect()
     vocabulary = Vocabulary(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+    vocabulary.log_totals = _log_totals(counts, vocabulary)
     network = WindowNetwork(vocabulary.size)
     for _ in range(rounds):
         start = spark.sparkContext.broadcast((vocabulary, network))
@@ -177,7 +201,7 @@ def fit_network(docs: DataFrame, text_col: str = "text", frequent_words: int = 9
             words, own = start.value
             seen = 0
             for batch in batches:
-                for around, codes, _ in _windows(batch.column(0), words):
+                for around, codes, *_ in _windows(batch.column(0), words):
                     # Neighbouring words go to different steps, so no step follows a single text.
                     steps = -(-len(codes) // STEP)
                     for step in range(steps):
@@ -206,26 +230,58 @@ def fit_network(docs: DataFrame, text_col: str = "text", frequent_words: int = 9
             cuts = np.cumsum([p.size for p in network.parts])[:-1]
             network.parts = [part.reshape(old.shape).astype(np.float32)
                              for part, old in zip(np.split(flat, cuts), network.parts)]
-    return vocabulary, network
+    return vocabulary, network, counts
 
 
-def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, text_col: str = "text") -> DataFrame:
-    """Add n_words and log_likelihood, the sum over all words of a whole text; 0 for a null or empty text."""
+def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, counts: DataFrame, text_col: str = "text",
+                shard_chars: int = 8_000_000) -> DataFrame:
+    """Add n_words and log_likelihood, the sum over all words of a whole text; 0 for a null or empty text.
+
+    A word with a shared code has its code's probability times its share of
+    the code's occurrences in ``counts``. Texts are dealt into shards, and each
+    shard only receives the counts of its own words.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    n_chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    dealt = docs.withColumn("_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(max(1, math.ceil(n_chars / shard_chars)))))
+    kept = [f for f in docs.schema if f.name.lower() not in ("n_words", "log_likelihood")]
 
-    def setup():
-        def score(batch: pa.RecordBatch) -> list:
-            sizes, sums = [], []
-            for around, codes, first in _windows(batch.column(text_col), shared.value[0]):
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards = batch.column(0).to_numpy()
+            for chunk in word_chunks(batch.column(1)):
+                words, of = chunk.hashes(lower=True), shards[chunk.row + chunk.rows_of_words()]
+                rare = shared.value[0].is_shared(shared.value[0].codes(words))
+                words, of = words[rare], of[rare]
+                order = np.lexsort((words, of))
+                words, of = words[order], of[order]
+                new = np.ones(len(words), bool)
+                new[1:] = (words[1:] != words[:-1]) | (of[1:] != of[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(of[new]), pa.array(words[new].view(np.int64))], ["_shard", "word"])
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        words, at = np.unique(known.column("word").to_numpy().view(np.uint64), return_index=True)
+        logs = np.log(known.column("n").to_numpy()[at])
+        sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for column in texts.column(text_col).chunks:
+            for around, codes, first, hashes in _windows(column, shared.value[0]):
                 chance = [shared.value[1].log_chance(around[i:i + 4 * STEP], codes[i:i + 4 * STEP])
                           for i in range(0, len(codes), 4 * STEP)]
-                total = np.concatenate([[0.0], np.cumsum(np.concatenate(chance or [[]]), dtype=np.float64)])
+                each = np.concatenate(chance or [[]]).astype(np.float64) - shared.value[0].log_totals[codes]
+                if len(words):
+                    place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                    each += np.where(words[place] == hashes, logs[place], 0)
+                total = np.concatenate([[0.0], np.cumsum(each)])
                 sizes.append(np.diff(first))
                 sums.append(np.diff(total[first]))
-            return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))]
-        return score
-
-    return with_batch_columns(docs, "n_words long, log_likelihood double", setup)
+        return (texts.select([f.name for f in kept]).append_column("n_words", pa.array(np.concatenate(sizes)))
+                .append_column("log_likelihood", pa.array(np.concatenate(sums))))
+
+    # A word that occurs once counts as much as one never seen, so its count is not needed.
+    known = (dealt.select("_shard", text_col).mapInArrow(rare_words, "_shard long, word long")
+             .join(counts.where("n > 1"), "word").select("_shard", "word", "n"))
+    fields = T.StructType(kept + list(T._parse_datatype_string("n_words long, log_likelihood double")))
+    return dealt.groupBy("_shard").cogroup(known.groupBy("_shard")).applyInArrow(score, fields)
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

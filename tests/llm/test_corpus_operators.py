@@ -220,3 +220,12 @@ def test_shuffled_words_are_less_likely(spark, sf01):
     assert total(docs) > total(mixed)
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id int, text string")
     assert {(r["n_words"], r["log_likelihood"]) for r in pseudo_likelihood.score_texts(odd, *fitted).collect()} == {(0, 0.0)}
+
+
+def test_invented_words_are_less_likely(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("lang = 'en' and n_chars > 1000").select("doc_id", "text")
+    fitted = pseudo_likelihood.fit_network(docs)
+    # Made up for the test: every letter is replaced by another, which leaves hardly any real word.
+    invented = docs.selectExpr("doc_id", "translate(lower(text), 'abcdefghijklmnopqrstuvwxyz', 'qzxjkvwpygbfmhdcrntslauieo') as text")
+    total = lambda df: pseudo_likelihood.score_texts(df, *fitted).selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
+    assert total(docs) > total(invented) + 1
