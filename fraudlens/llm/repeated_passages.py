@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.staging import staged
-from fraudlens.llm.words import WordChunk, ranges, span_hashes, word_chunks
+from fraudlens.llm.words import WordChunk, kept_texts, ranges, span_hashes, word_chunks
 from fraudlens.sources.tables import read_table
 
 PHRASE = 4
@@ -166,7 +166,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                 gone = finder.covered(chunk, part)
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[chunk.first])
                 out.append(pa.table([batch.column("id").slice(chunk.row, len(part)), pa.array(np.diff(chunk.first)),
-                                     pa.array(removed), pa.array(_kept_texts(chunk, ~gone), pa.string())], schema=schema))
+                                     pa.array(removed), pa.array(kept_texts(chunk, ~gone), pa.string())], schema=schema))
         return pa.concat_tables(out) if out else schema.empty_table()
 
     # Rows without an id need no phrases; they go to any shard.
@@ -175,17 +175,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         clean, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
 
 
-def _kept_texts(chunk: WordChunk, kept: np.ndarray) -> list[str]:
-    """The kept words of every row, joined by one space."""
-    sizes = (chunk.ends - chunk.starts + 1)[kept]
-    data = np.append(chunk.data, np.uint8(0x20))[np.minimum(ranges(chunk.starts[kept], sizes), len(chunk.data))]
-    ends = np.cumsum(sizes)
-    data[ends - 1] = 0x20
-    text = data.tobytes()
-    cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(kept)])[chunk.first]].tolist()
-    return [text[a:max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:])]
-
-
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, those removed as repeats of 50 words or more, and a digest of what is kept."""
     cleaned = remove_repeated_passages(read_table(spark, root, "documents"))

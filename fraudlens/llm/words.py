@@ -57,12 +57,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SpanHasher:
+    """Hashes of any spans of a sequence; equal sequences have equal hashes."""
+
+    def __init__(self, values: np.ndarray):
+        up, self.down = _POWERS.get(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:-1], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each span; equal sequences have equal hashes."""
-    up, down = _POWERS.get(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """Hash of ``values[start:end]`` for each span."""
+    return SpanHasher(values)(starts, ends)
 
 
 @dataclass
@@ -124,3 +133,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(total)
+
+
+def kept_texts(chunk: WordChunk, kept: np.ndarray) -> list[str]:
+    """The kept words of every row, joined by one space."""
+    sizes = (chunk.ends - chunk.starts + 1)[kept]
+    data = np.append(chunk.data, np.uint8(0x20))[np.minimum(ranges(chunk.starts[kept], sizes), len(chunk.data))]
+    ends = np.cumsum(sizes)
+    data[ends - 1] = 0x20
+    text = data.tobytes()
+    cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(kept)])[chunk.first]].tolist()
+    return [text[a:max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:])]
