@@ -161,9 +161,14 @@ class Landmarks:
         self.profiles[0] = 0
         values, vectors = np.linalg.eigh((self.profiles.T @ self.profiles).astype(np.float64))
         large = values > 1e-4 * values.max()
-        self.turn = vectors[:, large] / np.sqrt(values[large])
+        self.turn = (vectors[:, large] / np.sqrt(values[large])).astype(np.float32)
 
-    def features(self, strings: Strings) -> np.ndarray:
+    def features(self, strings: Strings, part: int = 1000) -> np.ndarray:
+        """Features of all strings and a constant; a part of the strings at a time bounds the memory."""
+        cuts = range(0, len(strings.starts), part)
+        return np.concatenate([self._features(strings.take(np.arange(i, min(i + part, len(strings.starts))))) for i in cuts])
+
+    def _features(self, strings: Strings) -> np.ndarray:
         near = np.zeros((len(strings.starts), self.profiles.shape[1]), np.float32)
         owner = np.searchsorted(strings.starts - 1, np.arange(len(strings.symbols)), "right") - 1
         for numbers, weight in strings.subsequences():
@@ -172,7 +177,8 @@ class Landmarks:
             cuts = np.flatnonzero(np.diff(owner[known], prepend=-1) != 0)
             if len(cuts):
                 near[owner[known][cuts]] += np.float32(weight) * np.add.reduceat(self.profiles[rows[known]], cuts, axis=0)
-        return np.column_stack([(near / strings.norms()[:, None]) @ self.turn, np.ones(len(near))])
+        near /= strings.norms()[:, None]
+        return np.column_stack([near @ self.turn, np.ones(len(near), np.float32)])
 
     def model(self, fitted: np.ndarray) -> ToxicityModel:
         """The machine with the given weights of features, as a table of subsequences."""
@@ -187,8 +193,8 @@ def _separate(features: np.ndarray, sign: np.ndarray, cost: np.ndarray, steps: i
     ridge[-1, -1] = 1e-3
     active = np.ones(len(sign), bool)
     for _ in range(steps):
-        rows = features[active]
-        weights = np.linalg.solve(ridge + (rows * cost[active, None]).T @ rows, rows.T @ (cost[active] * sign[active]))
+        rows = features[active] * np.sqrt(cost[active, None])
+        weights = np.linalg.solve(ridge + rows.T @ rows, rows.T @ (np.sqrt(cost[active]) * sign[active]))
         inside = sign * (features @ weights) < 1
         if (inside == active).all():
             break
@@ -251,7 +257,7 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 400, rounds: int
         plain = distinct.take(np.concatenate([positives, negatives]))
         changed = [_with_insertion(distinct.take(positives), rng) for _ in range(VARIANTS)]
         sign = np.repeat([1.0, -1.0, 1.0], [len(positives), len(negatives), VARIANTS * len(positives)])
-        cost = np.concatenate([insults[positives], clean[negatives], np.tile(insults[positives] / VARIANTS, VARIANTS)])
+        cost = np.concatenate([insults[positives], clean[negatives], np.tile(insults[positives] / VARIANTS, VARIANTS)]).astype(np.float32)
         model = marks.model(_separate(np.concatenate([marks.features(part) for part in (plain, *changed)]), sign, cost))
         found = model.decide(distinct)
         hard = seen_clean[found[seen_clean] > -0.8]
@@ -272,17 +278,19 @@ def _even_chance(decisions: np.ndarray, toxic: np.ndarray) -> float:
     return float(limits[best[len(best) // 4]]) if toxic.any() else 0.0
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-                 texts_per_label: int = 2000) -> ToxicityModel:
-    """Fit on a bounded sample of labelled texts: per label (0 or 1) those with the smallest id hashes, whole.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                 id_col: str = "doc_id", texts_per_label: int = 2000) -> ToxicityModel:
+    """Fit on a bounded sample: the whole texts of those ids that have the smallest hashes of each label (0 or 1).
 
-    Rows without text or label are left out.
+    Ids without a text or a label are left out. Of rows that repeat an id, the
+    text that sorts first counts.
     """
-    keys = labelled.where(F.col(text_col).isNotNull()).select(F.xxhash64(id_col).alias("key"), F.col(label_col).alias("label"))
-    parts = [keys.where(F.col("label") == label).orderBy("key").limit(texts_per_label) for label in (0, 1)]
-    chosen = parts[0].union(parts[1]).distinct()
-    rows = (labelled.select(F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-            .join(F.broadcast(chosen), ["key", "label"]).where("text is not null").orderBy("key", "text").collect())
+    keys = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    clean, toxic = (keys.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(texts_per_label)
+                    for label in (0, 1))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+            .join(F.broadcast(clean.union(toxic)), "id")
+            .groupBy("id").agg(F.min("text").alias("text"), F.max("label").alias("label")).orderBy("id").collect())
     return train([r["text"] for r in rows], [r["label"] == 1 for r in rows])
 
 
@@ -308,7 +316,6 @@ def held_out(id_col: str = "doc_id") -> Column:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Chance of every document to be toxic; a fifth of them is held out from learning."""
     docs = read_table(spark, root, "documents")
-    labels = read_table(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out()))
     scored = score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
