@@ -202,6 +202,26 @@ def _separate(features: np.ndarray, sign: np.ndarray, cost: np.ndarray, steps: i
     return weights
 
 
+def _distinct_strings(sentences: list[str], text_of: np.ndarray) -> tuple[Strings, np.ndarray, np.ndarray]:
+    """All different strings, and for each string of a sentence, once per sentence, its number and its text."""
+    parts, hashes, places = [], [], []
+    for row, data, offsets in byte_chunks(pa.array(sentences, pa.large_string()), 1 << 20):
+        strings = split_strings(data, offsets)
+        sentence = row + np.repeat(np.arange(len(offsets) - 1), np.diff(strings.first))
+        found, example, every = np.unique(span_hashes(strings.symbols.astype(np.uint64), strings.starts, strings.ends),
+                                          return_index=True, return_inverse=True)
+        pairs = np.unique(every * len(sentences) + sentence)
+        parts.append(strings.take(example)), hashes.append(found)
+        places.append((pairs // len(sentences), text_of[pairs % len(sentences)]))
+    _, example, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    shifts = np.cumsum([0, *(len(p.symbols) for p in parts)])
+    starts, ends = (np.concatenate([getattr(p, side) + shift for p, shift in zip(parts, shifts)]) for side in ("starts", "ends"))
+    joined = Strings(np.concatenate([p.symbols for p in parts]), starts, ends, np.array([0, len(starts)]))
+    firsts = np.cumsum([0, *map(len, hashes)])
+    which = np.concatenate([number[first + at] for first, (at, _) in zip(firsts, places)])
+    return joined.take(example), which, np.concatenate([owner for _, owner in places])
+
+
 def train(texts: list[str], toxic: list[bool], landmarks: int = 400, rounds: int = 4, seed: int = 5) -> ToxicityModel:
     """Fit the machine on the sentences of labelled texts.
 
@@ -225,18 +245,10 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 400, rounds: int
         parts = re.split(r"[.!?\n]+", texts[i])
         sentences += parts
         text_of += [i] * len(parts)
-    _, data, offsets = next(byte_chunks(pa.array(sentences, pa.large_string()), 1 << 50))
-    strings = split_strings(data, offsets)
-    if not len(strings.starts):
+    distinct, which, owner = _distinct_strings(sentences, np.array(text_of))
+    if not len(which):
         return ToxicityModel(np.zeros(TABLE, np.float32), offset=-10.0)
-    sentence = np.repeat(np.arange(len(sentences)), np.diff(strings.first))
-    _, example, which = np.unique(span_hashes(strings.symbols.astype(np.uint64), strings.starts, strings.ends),
-                                  return_index=True, return_inverse=True)
-    distinct = strings.take(example)
-    # Each string counts once per sentence.
-    pairs = np.unique(which * len(sentences) + sentence)
-    which, owner = pairs // len(sentences), np.array(text_of)[pairs % len(sentences)]
-    clean = np.bincount(which[~toxic[owner]], minlength=len(example))
+    clean = np.bincount(which[~toxic[owner]], minlength=len(distinct.starts))
 
     holders = np.unique(which * len(toxic) + owner)
     usual = np.bincount(holders // len(toxic)) * toxic[~apart].mean()
@@ -250,7 +262,7 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 400, rounds: int
         best = np.full(len(toxic), -np.inf)
         np.maximum.at(best, owner, found[which])
         enough = 0.7 * best if model is None else np.where(best > -0.3, np.minimum(best, 0.5), np.inf)
-        insults = np.bincount(which[toxic[owner] & (found[which] >= enough[owner])], minlength=len(example))
+        insults = np.bincount(which[toxic[owner] & (found[which] >= enough[owner])], minlength=len(distinct.starts))
         positives = np.flatnonzero(insults)
         if not len(positives):
             break
