@@ -17,8 +17,11 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language fits."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs), lang_col="_lang", score_col="_score")
+    """Drop documents without letters and those that no learned language fits; without any label, all stay."""
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify_languages(docs, model, lang_col="_lang", score_col="_score")
     return (found.where((F.col("_lang") != language_id.UNDETERMINED) & (F.col("_score") >= MIN_LANGUAGE_SCORE))
             .select(docs.columns))
 
@@ -36,8 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    marked = decontamination.mark_benchmark_passages(docs, read_table(spark, root, "benchmark"))
-    return marked.where(F.col("n_hit") == 0).select(docs.columns)
+    aside = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    marked = decontamination.mark_benchmark_passages(docs.withColumnsRenamed(aside), read_table(spark, root, "benchmark"))
+    return marked.where(F.col("n_hit") == 0).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -36,7 +36,11 @@ respond share sharing sidebar social sponsor sponsored subscribe toolbar widget"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S | re.I)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+# A class name that starts with one of these tells what the part has or lacks, not what it is.
+MODIFIERS = ("has", "no", "with", "without", "hide", "show", "is")
+# How many times more text than the rest the parts with listed names may hold before the names are not believed.
+MOST_OTHER_TEXT = 10
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -47,6 +51,7 @@ class Node:
     tag: str
     parent: Node | None
     skipped: bool
+    named: bool = False
     children: list[Node] = field(default_factory=list)
     first: int = 0
     end: int = 0
@@ -66,21 +71,34 @@ class Node:
 
 
 def _is_other_part(tag: str, attributes: str) -> bool:
+    """Whether an element's tag, role or ``hidden`` attribute says that it is no part of the article."""
     if tag in LEFT_OUT:
         return True
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "role" and value in ROLES:
             return True
-        if name in ("class", "id") and HINTS.intersection(re.split(r"[^a-z0-9]+", value)):
-            return True
     return False
 
 
-def parse(page: str) -> tuple[Node, list[str]]:
-    """The tree of block elements and the page's lines of text outside left-out parts."""
+def _is_named_other(attributes: str) -> bool:
+    """Whether a class name or id has a word for parts beside the article."""
+    for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+        if name.lower() in ("class", "id"):
+            for words in (re.split(r"[^a-z0-9]+", v) for v in "".join(values).lower().split()):
+                if words[0] not in MODIFIERS and HINTS.intersection(words):
+                    return True
+    return False
+
+
+def parse(page: str, believe_names: bool = True) -> tuple[Node, list[str]]:
+    """The tree of block elements and the page's lines of text outside left-out parts.
+
+    Parts whose class name or id speaks against them are left out too, unless
+    they hold nearly all of the page's text.
+    """
     body = Node("body", None, False)
-    node, lines, pieces, in_link, at = body, [], [], 0, 0
+    node, lines, pieces, in_link, at, named_chars = body, [], [], 0, 0, 0
 
     def end_line() -> None:
         if pieces:
@@ -102,6 +120,9 @@ def parse(page: str) -> tuple[Node, list[str]]:
             node = parent
 
     def text(upto: int) -> None:
+        nonlocal named_chars
+        if node.named:
+            named_chars += len(page[at:upto].strip())
         if upto > at and not node.skipped:
             piece = html.unescape(page[at:upto])
             pieces.append(piece)
@@ -129,7 +150,9 @@ def parse(page: str) -> tuple[Node, list[str]]:
             # A new block ends an open paragraph, and an item ends the one before.
             if node.tag == "p" or node.tag == tag and tag in ("li", "dd", "dt", "td", "th", "tr"):
                 close(node.parent)
-            child = Node(tag, node, node.skipped or _is_other_part(tag, attributes), first=len(lines))
+            other = node.skipped or _is_other_part(tag, attributes)
+            named = node.named or not other and believe_names and _is_named_other(attributes)
+            child = Node(tag, node, other or named, named and (node.named or not other), first=len(lines))
             node.children.append(child)
             node = child
         elif not node.skipped:
@@ -144,6 +167,8 @@ def parse(page: str) -> tuple[Node, list[str]]:
     end_line()
     close(body)
     body.end = len(lines)
+    if named_chars > MOST_OTHER_TEXT * body.chars:
+        return parse(page, believe_names=False)
     return body, lines
 
 

@@ -52,7 +52,7 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> WordFeatures:
         for i in range(size):
             # The n-gram of a place starts one byte before it.
             value = (value ^ np.concatenate([wide[:1], wide[:-1]])[i:i + n]) * np.uint32(0x01000193)
-        grams.append(((value * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)).astype(np.int64))
+        grams.append(((value * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)).astype(np.int32))
     lexicon = (span_hashes(folded.astype(np.uint64), starts, ends) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
     return WordFeatures(starts, ends, np.searchsorted(starts, offsets), grams, lexicon)
 
@@ -103,7 +103,9 @@ class LanguageModel:
     def predict(self, column: pa.Array) -> tuple[list[str], list[float]]:
         """Language and mean word probability of each text."""
         labels, scores = [], []
-        for row, data, offsets in byte_chunks(column):
+        if not self.languages:
+            return [UNDETERMINED] * len(column), [0.0] * len(column)
+        for row, data, offsets in byte_chunks(column, 1 << 20):
             words = word_features(data, offsets)
             lengths = np.diff(words.first)
             chance = forward_backward(self.emissions(words), self.transitions, lengths, words.first[:-1])
@@ -134,8 +136,9 @@ def train(texts: list[str], labels: list[str], steps: int = 400, batch: int = 64
     n = len(languages)
     model = LanguageModel(languages, np.zeros((len(GRAMS), 1 << TABLE_BITS, n), np.float32),
                           np.zeros((1 << TABLE_BITS, n), np.float32), np.zeros((n, n)))
-    column = pa.array(texts, pa.string())
-    _, data, offsets = next(byte_chunks(column, 1 << 40))
+    if not texts:
+        return model
+    _, data, offsets = next(byte_chunks(pa.array(texts, pa.large_string()), 1 << 40))
     words = word_features(data, offsets)
     label_of = np.array([languages.index(label) for label in labels])
     filled = np.flatnonzero(np.diff(words.first) > 0)
@@ -193,14 +196,15 @@ def _adagrad(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: n
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", id_col: str = "doc_id",
-                  texts_per_language: int = 400, chars_per_text: int = 2000) -> LanguageModel:
-    """Fit on a bounded sample: per language the texts with the smallest id hashes, each with its first characters.
+                  texts_per_language: int = 400) -> LanguageModel:
+    """Fit on a bounded sample: per language the whole texts with the smallest id hashes.
 
-    Rows without text or label are left out.
+    Rows without text or label are left out. Without any, nothing is learned
+    and every text is undetermined.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
-                            F.substring(text_col, 1, chars_per_text).alias("text"))
+                            F.col(text_col).alias("text"))
             .where("label is not null and text is not null")
             .withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_per_language)
             .orderBy("label", "n").collect())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from fraudlens.sources.tables import read_table
 READ_TOKENS = 4_000_000
 
 
+@cache
 def _encoder(tokenizer_path: str) -> PieceEncoder:
+    """One encoder per worker process, so that later tasks find the pieces of earlier ones."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True

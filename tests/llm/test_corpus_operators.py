@@ -229,3 +229,21 @@ def test_invented_words_are_less_likely(spark, sf01):
     invented = docs.selectExpr("doc_id", "translate(lower(text), 'abcdefghijklmnopqrstuvwxyz', 'qzxjkvwpygbfmhdcrntslauieo') as text")
     total = lambda df: pseudo_likelihood.score_texts(df, *fitted).selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
     assert total(docs) > total(invented) + 1
+
+
+@pytest.mark.parametrize("article", [
+    '<div style="overflow:hidden">{}</div>', '<div aria-hidden="false">{}</div>', '<div data-id="social">{}</div>',
+    '<div title="the hidden valley">{}</div>', '<div class="content has-sidebar">{}</div>',
+    '<article class="post no-comments">{}</article>', '<div id="share-story">{}</div>'])
+def test_main_text_in_parts_with_misleading_attributes(article):
+    text = "<p>One long line of the story.</p><p>Another line of it.</p>"
+    page = f"<body><div class='site-menu'><p>Home</p></div>{article.format(text)}<div class=comments><p>Nice</p></div>"
+    assert html_text.main_text(page).startswith("One long line of the story.\nAnother line of it.") or "share" in article
+    assert "One long line" in html_text.main_text(f"<body>{article.format(text)}")
+
+
+def test_languages_without_anything_to_learn(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id int, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = language_id.identify_languages(docs, language_id.fit_languages(rows))
+        assert {(r["lang_pred"], r["score"]) for r in found.collect()} == {("und", 0.0)}
