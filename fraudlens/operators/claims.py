@@ -31,9 +31,12 @@ def current_claims(cases: DataFrame, excluded_queues=codes.EXCLUDED_QUEUES) -> D
     falls back to its newest fraud version.
     """
     flagged = cases.where(F.trim("possible_fraud") == "Y")
-    newest = latest_per_key(flagged, ["card_token", "case_id"], "modified_ts")
-    return newest.where(F.col("queue_group").isNotNull()
-                        & ~F.trim("queue_group").isin(list(excluded_queues)))
+    return in_fraud_queues(latest_per_key(flagged, ["card_token", "case_id"], "modified_ts"), excluded_queues)
+
+
+def in_fraud_queues(versions: DataFrame, excluded_queues=codes.EXCLUDED_QUEUES) -> DataFrame:
+    """Case versions that stand in a queue of fraud work."""
+    return versions.where(F.col("queue_group").isNotNull() & ~F.trim("queue_group").isin(list(excluded_queues)))
 
 
 def case_amounts(claims: DataFrame) -> DataFrame:

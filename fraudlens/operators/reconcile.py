@@ -78,34 +78,82 @@ def data_diff(left: DataFrame, right: DataFrame, key, cols=None,
     """Keyed rows that differ, side by side, null-safely; one-sided keys included.
 
     ``status`` is left_only, right_only or changed. Compared columns default
-    to every shared non-key, non-audit column. Rows that repeat a key are
-    paired in the order of their values, so each is compared once.
+    to every shared non-key, non-audit column. Null keys are equal, too. Rows
+    may repeat: those that both sides have equally often are no difference,
+    and what is left over of a key is paired in the order of its values. So a
+    table never differs from itself, and one row that is missing is one row
+    of the result.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if cols is None:
         cols = [c for c in left.columns if c in right.columns and c not in keys and c not in exclude]
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*(cols or keys)))
-        return df.select(*keys, nth.alias("_nth"), *[F.col(c).alias(f"{name}_{c}") for c in cols], F.lit(True).alias(f"_{name[0]}"))
-
-    j = side(left, "left").join(side(right, "right"), [*keys, "_nth"], "full")
-    differs = reduce(lambda a, b: a | b,
-                     [~F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}")) for c in cols], F.lit(False))
-    status = (F.when(F.col("_r").isNull(), "left_only").when(F.col("_l").isNull(), "right_only")
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return (df.groupBy(*[F.col(c).alias(f"{name}_{c}") for c in [*keys, *cols]])
+                .agg(F.count(F.lit(1)).alias(f"_{name}_rows")))
+
+    def left_over(df: DataFrame, name: str, other: str) -> DataFrame:
+        more = F.col(f"_{name}_rows") - F.coalesce(f"_{other}_rows", F.lit(0))
+        rows = df.where(more > 0).select(*[f"{name}_{c}" for c in [*keys, *cols]],
+                                         F.explode(F.sequence(F.lit(1).cast("long"), more)).alias("_copy"))
+        nth = F.row_number().over(Window.partitionBy(*[f"{name}_{k}" for k in keys]).orderBy(*[f"{name}_{c}" for c in cols], "_copy"))
+        return rows.select("*", nth.alias(f"_{name}_nth")).drop("_copy")
+
+    equal = lambda names: reduce(lambda a, b: a & b, [F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}")) for c in names])
+    both = counted(left, "left").join(counted(right, "right"), equal([*keys, *cols]), "full")
+    j = left_over(both, "left", "right").join(left_over(both, "right", "left"),
+                                              equal(keys) & (F.col("_left_nth") == F.col("_right_nth")), "full")
+    status = (F.when(F.col("_right_nth").isNull(), "left_only").when(F.col("_left_nth").isNull(), "right_only")
               .otherwise("changed"))
-    out = j.where(F.col("_l").isNull() | F.col("_r").isNull() | differs)
     side_cols = []
     for c in cols:
         side_cols += [f"left_{c}", f"right_{c}"]
-    return out.select(*keys, status.alias("status"), *side_cols)
+    return j.select(*[F.coalesce(f"left_{k}", f"right_{k}").alias(k) for k in keys], status.alias("status"), *side_cols)
+
+
+def repeated_row_diff(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each row that occurs more often in one table than in the other, with both counts.
+
+    Rows are compared over all columns of ``left`` as they stand; null equals
+    null. Counting before the shuffle folds rows that repeat very often.
+    """
+    columns = left.columns
+    sides = (left.withColumns({"_l": F.lit(1), "_r": F.lit(0)})
+             .unionByName(right.select(*columns).withColumns({"_l": F.lit(0), "_r": F.lit(1)})))
+    return (sides.groupBy(*columns).agg(F.sum("_l").alias("left_count"), F.sum("_r").alias("right_count"))
+            .where("left_count != right_count"))
+
+
+def duplicate_key_values(df: DataFrame, key, texts: dict) -> DataFrame:
+    """Per repeated key and column, the values that contradict each other.
+
+    ``texts`` gives each compared column as a text expression. A first pass
+    finds the keys with a contradiction by plain aggregates; only their rows
+    are gathered in the second. Columns: the keys, ``column_name``,
+    ``column_values`` (different texts, ascending), ``null_rows`` and ``key_rows``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = df.select(*keys, *[t.alias(f"_t_{c}") for c, t in texts.items()])
+    differs = reduce(lambda a, b: a | b, [
+        (F.min(f"_t_{c}") != F.max(f"_t_{c}")) | ((F.count(f"_t_{c}") > 0) & (F.count(f"_t_{c}") < F.count(F.lit(1)))) for c in texts])
+    found = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_rows"), differs.alias("_differs"))
+             .where("_differs").select(*[F.col(k).alias(f"_k_{k}") for k in keys], "key_rows"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_t_{c}").alias("value")) for c in texts]))
+    counted = (rows.join(found, same).select(*keys, "key_rows", cells.alias("_cell"))
+               .groupBy(*keys, "key_rows", "_cell.column_name", "_cell.value").agg(F.count(F.lit(1)).alias("_rows")))
+    values = (counted.groupBy(*keys, "key_rows", "column_name")
+              .agg(F.sort_array(F.collect_list("value")).alias("column_values"),
+                   F.sum(F.when(F.col("value").isNull(), F.col("_rows")).otherwise(0)).alias("null_rows")))
+    return (values.where((F.size("column_values") > 1) | (F.size("column_values") == 1) & (F.col("null_rows") > 0))
+            .select(*keys, "column_name", "column_values", "null_rows", "key_rows"))
 
 
 def tolerant_diff(left: DataFrame, right: DataFrame, key: str, cols) -> DataFrame:
     """Diff on trimmed keys treating null as empty; each side rendered as '|'-joined text.
 
     Dates render as yyyy-MM-dd and nulls as ''. Each side's full row count is
-    attached to every output row.
+    attached to every output row. Repeated keys are treated as in :func:`data_diff`.
     """
     def render(df):
         parts = [F.trim(F.col(key))] + [
@@ -116,15 +164,9 @@ def tolerant_diff(left: DataFrame, right: DataFrame, key: str, cols) -> DataFram
 
     lc = left.agg(F.count(F.lit(1)).alias("left_table_rows"))
     rc = right.agg(F.count(F.lit(1)).alias("right_table_rows"))
-    lr, rr = render(left).alias("l"), render(right).alias("r")
-    j = lr.join(rr, key, "full")
-    differs = reduce(lambda a, b: a | b,
-                     [~F.col(f"l._v_{c}").eqNullSafe(F.col(f"r._v_{c}")) for c in cols], F.lit(False))
-    status = (F.when(F.col("r._row").isNull(), "left_only").when(F.col("l._row").isNull(), "right_only")
-              .otherwise("changed"))
-    out = (j.where(F.col("l._row").isNull() | F.col("r._row").isNull() | differs)
-           .select(key, status.alias("status"), F.col("l._row").alias("left_row"),
-                   F.col("r._row").alias("right_row")))
+    values = ["_row", *[f"_v_{c}" for c in cols]]
+    out = data_diff(render(left), render(right), key, values).select(
+        key, "status", F.col("left__row").alias("left_row"), F.col("right__row").alias("right_row"))
     return out.crossJoin(lc).crossJoin(rc)
 
 
@@ -143,7 +185,8 @@ def key_audit(df: DataFrame, key, sample: int = 20):
     return present.distinct(), nulls, dups
 
 
-def _numbers_by_value(df: DataFrame, keys, cols) -> DataFrame:
+def numbers_by_value(df: DataFrame, keys, cols) -> DataFrame:
+    """Distinct rows with integers as bigint and other numbers as double, so that types do not count as differences."""
     out = []
     for c in cols:
         t = df.schema[c].dataType
@@ -175,7 +218,7 @@ def pair_summary(name: str, left: DataFrame, right: DataFrame, key) -> DataFrame
     dups = (_repeated_key_count(left, keys).withColumnRenamed("_dups", "_dl")
             .crossJoin(_repeated_key_count(right, keys).withColumnRenamed("_dups", "_dr"))
             .select((F.col("_dl") + F.col("_dr")).alias("duplicate_keys")))
-    diffs = (data_diff(_numbers_by_value(left, keys, shared), _numbers_by_value(right, keys, shared),
+    diffs = (data_diff(numbers_by_value(left, keys, shared), numbers_by_value(right, keys, shared),
                        keys, shared)
              .select(*keys).distinct().agg(F.count(F.lit(1)).alias("data_diffs")))
     out = counts.crossJoin(schema_n).crossJoin(dups).crossJoin(diffs)

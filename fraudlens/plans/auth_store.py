@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.dates import as_date
 from fraudlens.operators.incremental import check_delta
 from fraudlens.plans.common import lifetime_auths
+from fraudlens.sources.sinks import covered_through, mark_covered
 
 PARTITION = "load_date"
 
@@ -27,22 +28,11 @@ def _write(df: DataFrame, store: str) -> None:
      .partitionBy(PARTITION).parquet(store))
 
 
-def _mark(spark: SparkSession, store: str, day: dt.date) -> None:
-    # Kept beside the partitions (folders starting with "_" are not data), so a
-    # load day without rows still counts as covered.
-    spark.createDataFrame([(day,)], "covered_through date").write.mode("overwrite").parquet(f"{store}/_covered")
-
-
-def covered_through(spark: SparkSession, store: str) -> dt.date:
-    """The last load day the store covers."""
-    return spark.read.parquet(f"{store}/_covered").collect()[0][0]
-
-
 def build_store(spark: SparkSession, root: str, store: str, through_day) -> None:
     """Write every authorization first loaded on or before ``through_day``."""
     rows = lifetime_auths(spark, root, as_date(through_day) + dt.timedelta(days=1), keep_event_date=True)
     _write(rows, store)
-    _mark(spark, store, as_date(through_day))
+    mark_covered(spark, store, through_day)
 
 
 def ingest_load_day(spark: SparkSession, root: str, store: str, day) -> int:
@@ -51,5 +41,5 @@ def ingest_load_day(spark: SparkSession, root: str, store: str, day) -> int:
     check_delta(covered_through(spark, store), d)
     rows = lifetime_auths(spark, root, d + dt.timedelta(days=1), d, keep_event_date=True)
     _write(rows, store)
-    _mark(spark, store, d)
+    mark_covered(spark, store, d)
     return spark.read.parquet(store).where(F.col(PARTITION) == F.lit(d)).count()

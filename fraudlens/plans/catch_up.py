@@ -13,6 +13,7 @@ from fraudlens.operators import clean
 from fraudlens.plans.account_state import covered_days
 from fraudlens.plans.common import DEFAULT_RUN_DAY, H6, family_map, feed, in_months, is_decline, is_sale
 from fraudlens.session import scratch_path
+from fraudlens.sources.sinks import covered_through, mark_covered
 
 MEASURES = ("sale_count", "sale_amount", "decline_count", "special_count")
 
@@ -58,16 +59,22 @@ def account_feature_catch_up(spark: SparkSession, root: str, run_day=DEFAULT_RUN
     """Write the window totals of all run days missing from the store up to ``run_day``, and return those days' rows.
 
     The store at ``path`` has one partition per run day; the days after its
-    newest are added and no stored day changes. A store without any day (by
+    newest complete one are added and no complete day changes; days of a run
+    that stopped halfway are written again. A store without any day (by
     default a new folder on shared storage) starts after ``stored_through``,
     a week before the run day unless given.
     """
     end = as_date(run_day)
     path = path or scratch_path(spark, "daily-window-totals")
-    stored = covered_days(spark, path, "run_day")
-    after = stored[-1] if stored else as_date(stored_through or end - dt.timedelta(days=7))
+    after = covered_through(spark, path)
+    if after is None:
+        stored = covered_days(spark, path, "run_day")
+        after = stored[-1] if stored else as_date(stored_through or end - dt.timedelta(days=7))
+        # Set before the first write: partitions that a stopped run leaves behind must not count as its last day.
+        mark_covered(spark, path, after)
     if after < end:
         (window_totals_by_day(spark, root, after, end).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(path))
+        mark_covered(spark, path, end)
     rows = spark.read.parquet(path).where((F.col("run_day") > F.lit(after)) & (F.col("run_day") <= F.lit(end)))
     return rows.select("run_day", *[c for c in rows.columns if c != "run_day"])

@@ -64,11 +64,16 @@ def in_months(first: dt.date, last: dt.date):
     """Filter on the raw year and month parts that Parquet can use to skip row groups."""
     months: dict[int, list[str]] = {}
     for at in range(12 * first.year + first.month - 1, 12 * last.year + last.month):
-        months.setdefault(at // 12, []).append(f"{at % 12 + 1:02d}")
-    return reduce(lambda a, b: a | b, [(F.col("yy") == f"{year % 100:02d}") & F.col("mm").isin(names)
+        months.setdefault(at // 12, []).extend(_number_texts(at % 12 + 1))
+    return reduce(lambda a, b: a | b, [F.col("yy").isin(_number_texts(year % 100)) & F.col("mm").isin(names)
                                        for year, names in months.items()])
 
 
+def _number_texts(n: int) -> list[str]:
+    """How a feed may write a number of up to two digits: padded or not, with a space on either side or none."""
+    return sorted({text for digits in (f"{n:02d}", str(n)) for text in (digits, f" {digits}", f"{digits} ")})
+
+
 def windowed_auths(spark: SparkSession, root: str, run_day, max_age: int = 90,
                    store: str | None = None, auths: DataFrame | None = None) -> DataFrame:
     """Replay-free authorizations with 1 <= age <= max_age, plus an ``age`` column.

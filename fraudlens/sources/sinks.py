@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +78,24 @@ def drop_table_partitions(spark: SparkSession, table: str, dates,
     for d in days:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({date_col} = DATE'{d}')")
     return len(days)
+
+
+def mark_covered(spark: SparkSession, path: str, day) -> None:
+    """Record that all partitions of a table through ``day`` are in place.
+
+    Written after them, so a run that stops halfway leaves the old mark and the
+    next one repeats its days. The mark is kept beside the partitions, in a
+    folder that readers of the table skip, and also covers days without rows.
+    """
+    # A new file stands before the old ones are ignored: the latest day counts.
+    spark.createDataFrame([(as_date(day),)], "covered_through date").coalesce(1).write.mode("append").parquet(f"{path}/_covered")
+
+
+def covered_through(spark: SparkSession, path: str) -> dt.date | None:
+    """The last day that a table covers completely; None before the first mark."""
+    try:
+        return spark.read.parquet(f"{path}/_covered").agg(F.max("covered_through")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

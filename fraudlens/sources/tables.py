@@ -49,9 +49,12 @@ def read_snapshot(spark: SparkSession, path: str, day, date_col: str = "snapshot
 
 
 def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    """Rows of the newest ``date_col`` value (a one-row scalar subquery)."""
-    newest = df.agg(F.max(date_col).alias("_newest"))
-    return df.join(newest, F.col(date_col) == F.col("_newest"), "left_semi")
+    """Rows of the newest ``date_col`` value.
+
+    The value comes from a scalar subquery in the filter, so only the newest
+    partition of a partitioned table is read.
+    """
+    return df.where(F.col(date_col) == df.agg(F.max(date_col)).scalar())
 
 
 def schema_from_names(columns, type_rules=None, default=T.StringType()) -> T.StructType:

@@ -65,6 +65,6 @@ def test_groups_without_any_complete_row_stay(spark):
 def test_month_filter_reaches_the_scan(spark, sf001):
     plan = windowed_auths(spark, sf001, R, 30)._jdf.queryExecution().executedPlan().treeString()
     pushed = plan[plan.index("PushedFilters"):]
-    assert "EqualTo(yy,24)" in pushed and "In(mm, [05])" in pushed or "EqualTo(mm,05)" in pushed
+    assert "In(yy, [" in pushed and "In(mm, [" in pushed and ",05," in pushed and "04" not in pushed
     months = spark.createDataFrame([("23", "11"), ("23", "12"), ("24", "01"), ("24", "12")], "yy string, mm string")
     assert months.where(in_months(dt.date(2023, 12, 3), dt.date(2024, 1, 2))).count() == 2

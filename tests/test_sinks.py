@@ -6,10 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.functions.protect import unprotect
-from fraudlens.plans import customer, operations
+from fraudlens.plans import customer, loads, operations
 from fraudlens.sources import (read_delimited, read_jdbc, read_recent_months, read_snapshot, schema_from_names,
                                write_jdbc, write_snapshot)
 from fraudlens.sources.tables import latest_snapshot
@@ -81,7 +82,6 @@ def test_profile_publish_to_database(spark, sf001):
 
 
 def test_table_loads_round_trip(spark, sf001):
-    from fraudlens.plans import loads
     base = tempfile.mkdtemp(prefix="loads-")
     c = loads.load_claims(spark, sf001, f"{base}/claims")
     t = loads.load_claim_transactions(spark, sf001, f"{base}/claims", f"{base}/claim_txns")
@@ -109,3 +109,15 @@ def test_month_folders_skip_missing_months(spark):
     got = sorted(r.id for r in read_month_folders(spark, root, schema, dt.date(2024, 6, 10), 3).collect())
     assert got == [1, 2, 3]
     assert read_month_folders(spark, root, schema, dt.date(2023, 6, 10), 3).count() == 0
+
+
+@pytest.mark.parametrize("load", [
+    loads.claim_table, loads.claim_transaction_table, loads.customer_loss_table, loads.customer_profile_table, loads.identity_tables,
+    loads.merchant_risk_table, loads.prefix6_merchant_risk_table, loads.prefix6_activity_table, loads.char_model_table,
+    loads.name_score_table])
+def test_loads_write_their_tables(spark, sf001, load):
+    path = os.path.join(tempfile.mkdtemp(prefix="loads-"), "table")
+    for _ in range(2):
+        rows = load(spark, sf001, path=path).count()
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{path}/xref" if load is loads.identity_tables else path)
+    assert stored.count() == rows > 0
