@@ -27,8 +27,9 @@ def test_missed_repeated_and_stopped_days(spark, sf001):
     account_state.account_state_backfill(spark, sf001, dt.date(2024, 5, 28), dt.date(2024, 5, 27), path)
     want = _sales(account_state.account_lifetime_stats(spark, sf001, R))
     for _ in range(2):
-        rolled = account_state.account_delta_rollforward(spark, sf001, R, path)
-        assert _sales(rolled) == want
+        rolled = account_state.state_through(spark, sf001, path, dt.date(2024, 5, 30))
+        assert _sales(incremental.finalize_lifetime(rolled)) == _sales(
+            account_state.account_lifetime_stats(spark, sf001, dt.date(2024, 5, 31)))
     assert _sales(account_state.account_state_backfill(spark, sf001, R, dt.date(2024, 5, 27), path)) == want
     with pytest.raises(incremental.OverlappingDeltaError):
         account_state.account_state_backfill(spark, sf001, R, dt.date(2024, 5, 27), path)
