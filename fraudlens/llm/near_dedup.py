@@ -122,13 +122,13 @@ def _likeness(sketch: np.ndarray, sizes: np.ndarray, components: np.ndarray, sim
 
 
 def _in_trees(sets: DataFrame) -> DataFrame:
-    """Every set once per tree, with its sorting label and its region there."""
+    """Every set once per tree, with its sorting label and its region there, but without its sketch."""
     # The tree's number, then the signature from that tree's place on and round to its start.
     label = lambda t: F.concat(F.lit(t.to_bytes(2, "big")),
                                F.substring(F.concat("signature", "signature"), 2 * DEPTH * t + 1, 2 * SORTED))
-    return sets.select("id", "component", "n_shingles", "sketch", F.explode(F.array(*[
+    return sets.select("id", "component", F.explode(F.array(*[
         F.struct(label(t).alias("label"), F.xxhash64(F.lit(t), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH))
-                 .alias("region")) for t in range(TREES)])).alias("tree")).select("tree.*", "id", "component", "n_shingles", "sketch")
+                 .alias("region")) for t in range(TREES)])).alias("tree")).select("tree.*", "id", "component")
 
 
 def _cut(labels: list[bytes]) -> int:
@@ -170,8 +170,8 @@ def _best_partners(sets: DataFrame, similarity: float) -> DataFrame:
     # Only regions that hold sets of different components are sorted.
     apart = (trees.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("region"))
-    found = (trees.join(apart, "region", "left_semi").drop("region")
-             .repartitionByRange("label").sortWithinPartitions("label").mapInArrow(run, "id long, partner long, likeness double"))
+    found = (trees.join(apart, "region", "left_semi").join(sets.select("id", "n_shingles", "sketch"), "id")
+             .select("label", "id", "component", "n_shingles", "sketch").repartitionByRange("label").sortWithinPartitions("label").mapInArrow(run, "id long, partner long, likeness double"))
     best = found.groupBy("id").agg(F.max_by("partner", F.struct("likeness", "partner")).alias("partner"))
     return best.select(F.greatest("id", "partner").alias("a"), F.least("id", "partner").alias("b")).distinct()
 
@@ -195,8 +195,9 @@ def _meetings(sets: DataFrame) -> DataFrame:
         in_main, F.expr("others + pmod(xxhash64(id), mains)")).otherwise(F.expr("pmod(xxhash64(id), others)")))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
         in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1))))
-    return met.select(F.concat_ws(" ", "region", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-                      "block", "id", "component", "n_shingles", "sketch")
+    meeting = F.concat_ws(" ", "region", F.least("block", "other"), F.greatest("block", "other")).alias("meeting")
+    return (met.select(meeting, "block", "id", "component").join(sets.select("id", "n_shingles", "sketch"), "id")
+            .select("meeting", "block", "id", "component", "n_shingles", "sketch"))
 
 
 def _alike_sets(sets: DataFrame, similarity: float) -> DataFrame:
