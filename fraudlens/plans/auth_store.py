@@ -23,11 +23,12 @@ from fraudlens.plans.common import feed, lifetime_auths
 from fraudlens.sources.sinks import covered_through, mark_covered
 
 PARTITION = "load_date"
-BUCKETS = 64
+BUCKETS = 32
 
 
 def _write(df: DataFrame, store: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Few files per day, while a large day is still written by many tasks.
+    (df.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(store))
 
 
@@ -54,7 +55,10 @@ def seen_table(spark: SparkSession, store: str, buckets: int = BUCKETS) -> str:
 
 def _remember(spark: SparkSession, rows: DataFrame, store: str, buckets: int = BUCKETS) -> None:
     keys = rows.select(F.coalesce("auth_id", F.lit("")).alias("auth_id"), _row_key(rows), PARTITION)
-    keys.write.insertInto(seen_table(spark, store, buckets))
+    table = seen_table(spark, store, buckets)
+    # Dealt as the buckets are, so that every task writes one file.
+    n = spark.read.parquet(f"{store}/_buckets").first()[0]
+    keys.repartition(n, "auth_id", "row_key").write.insertInto(table)
 
 
 def build_store(spark: SparkSession, root: str, store: str, through_day, buckets: int = BUCKETS) -> None:
