@@ -1,11 +1,12 @@
 """Removes long passages that an earlier document already has.
 
-Every window of consecutive words is filed under one short phrase in it, the
-one with the smallest hash, so equal windows always share their phrase. Phrases
-of a single document are dropped. Short window codes tell which of the others
-may lie in a repeated window; only there, windows are compared by their full hashes.
-The documents are then dealt into shards; each shard compiles the phrases that
-occur in it into an Aho-Corasick automaton, streams its documents through it
+Every window of consecutive words holds one short phrase with the smallest hash,
+and is filed under the half of its words that reaches from this phrase to the
+farther end. Equal windows share that core, so only windows whose core occurs in
+several documents can recur. The documents are dealt into shards. A first look at
+each shard gathers these few windows, and the smallest document of every recurring
+one is found across all shards. A second look compiles the phrases of the recurring
+windows into an Aho-Corasick automaton, streams the shard's documents through it
 and compares the windows around every occurrence.
 """
 
@@ -17,11 +18,11 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.staging import staged
-from fraudlens.llm.words import WordChunk, kept_texts, ranges, span_hashes, word_chunks
+from fraudlens.llm.words import WordChunk, kept_texts, mix, ranges, span_hashes, word_chunks
 from fraudlens.sources.tables import read_table
 
 PHRASE = 4
@@ -35,68 +36,82 @@ def _windows(chunk: WordChunk, hashes: np.ndarray, window: int) -> tuple[np.ndar
 
 
 def _word_codes(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(33)).astype("<u4")
+    return hashes >> np.uint64(48)
 
 
-def filed_windows(chunk: WordChunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, phrase as word codes, offsets, window hashes) of each run of windows that share their phrase."""
-    hashes = chunk.hashes()
-    starts, found = _windows(chunk, hashes, window)
+def cores(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window the first word of its core, the hash of the core, and its phrase as four packed word codes."""
     if not len(starts):
-        return starts, np.zeros((0, PHRASE), "<u4"), np.zeros(1, np.int64), found
-    words = _word_codes(hashes)
-    at = np.arange(len(words) - PHRASE + 1)
-    grams = span_hashes(words.astype(np.uint64), at, at + PHRASE)
-    width = window - PHRASE + 1
-    least, span = grams, 1
+        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    codes = _word_codes(hashes)
+    phrases = np.zeros(len(codes) - PHRASE + 1, np.uint64)
+    for k in range(PHRASE):
+        phrases = (phrases << np.uint64(16)) | codes[k:k + len(phrases)]
+    rank = mix(phrases)
+
+    def smaller(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where(rank[left] <= rank[right], left, right)
+
+    # The first of the smallest phrases in 1, 2, 4 ... places, then in all places of a window.
+    width, least, span = window - PHRASE + 1, np.arange(len(phrases)), 1
     while 2 * span <= width:
-        least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    smallest = np.minimum(least[starts], least[starts + width - span])
-    rows = np.searchsorted(chunk.first, starts, "right") - 1
-    heads = np.flatnonzero(np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (rows[1:] != rows[:-1])]))
-    places = starts[heads, None] + np.arange(width)
-    places = starts[heads] + (grams[places] == smallest[heads, None]).argmax(axis=1)
-    return rows[heads], words[places[:, None] + np.arange(PHRASE)], np.append(heads, len(starts)), found
+        least, span = smaller(least[:-span], least[span:]), 2 * span
+    places = smaller(least[starts], least[starts + width - span])
+    reach = width // 2
+    begin = np.where(places - starts >= reach, places - reach, places)
+    return begin, span_hashes(hashes, begin, begin + reach + PHRASE), phrases[places]
 
 
-def _file_windows(docs: DataFrame, window: int, full: bool) -> DataFrame:
-    """Phrase, document and windows of each run; the windows as full hashes or as codes of half their size."""
+def _file_cores(docs: DataFrame, window: int) -> DataFrame:
+    """The cores (core, id) of all windows of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in word_chunks(batch.column("text")):
-                rows, phrases, offsets, found = filed_windows(chunk, window)
-                codes = found.view(np.int64) if full else (found >> np.uint64(33)).astype(np.int32)
-                if len(rows):
-                    at = pa.array(rows + chunk.row)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PHRASE), len(rows), [
-                            None, pa.py_buffer(phrases.tobytes())]).cast(pa.binary()), batch.column("id").take(at),
-                         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes))],
-                        ["phrase", "id", "windows"])
-
-    return docs.mapInArrow(run, f"phrase binary, id long, windows array<{'long' if full else 'int'}>")
-
-
-def _shared_windows(filed: DataFrame) -> DataFrame:
-    """Windows (phrase, code) that several documents have, with the smallest id among these as owner."""
-    return (filed.select("phrase", "id", F.explode("windows").alias("code")).groupBy("phrase", "code")
-            .agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last"))
+                hashes = chunk.hashes()
+                begin, found, _ = cores(hashes, _windows(chunk, hashes, window)[0], window)
+                new = np.flatnonzero(np.diff(begin, prepend=-1))
+                rows = np.searchsorted(chunk.first, begin[new], "right") - 1 + chunk.row
+                yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), batch.column("id").take(pa.array(rows))],
+                                                 ["core", "id"])
+
+    return docs.mapInArrow(run, "core long, id long")
+
+
+def _gather_windows(texts: pa.Table, likely: np.ndarray, window: int) -> pa.Table:
+    """The different windows of some documents whose core is among ``likely``, with the range of ids that have each."""
+    likely = np.sort(likely.view(np.uint64))
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for batch in texts.filter(pc.is_valid(texts.column("id"))).combine_chunks().to_batches() if len(likely) else []:
+        ids = batch.column("id").to_numpy()
+        for chunk in word_chunks(batch.column("text")):
+            hashes = chunk.hashes()
+            starts, found = _windows(chunk, hashes, window)
+            _, core, phrases = cores(hashes, starts, window)
+            at = np.flatnonzero(likely[np.minimum(np.searchsorted(likely, core), len(likely) - 1)] == core)
+            parts.append((found[at], phrases[at], ids[chunk.row + np.searchsorted(chunk.first, starts[at], "right") - 1]))
+    found, phrases, ids = map(np.concatenate, zip(*parts))
+    order = np.lexsort((ids, found))
+    found, phrases, ids = found[order], phrases[order], ids[order]
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(found))[:len(first)] - 1
+    return pa.table({"code": found[first].view(np.int64), "phrase": phrases[first].view(np.int64),
+                     "low": ids[first], "high": ids[last]})
 
 
 class RepeatFinder:
     """The repeated windows of one shard, found through an automaton over the words of their phrases."""
 
-    def __init__(self, phrases: list[bytes], owners: np.ndarray, windows: list[np.ndarray], window: int):
+    def __init__(self, phrases: np.ndarray, windows: np.ndarray, owners: np.ndarray, window: int):
         self.window = window
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for phrase in set(phrases):
-            self.automaton.add_word(tuple(np.frombuffer(phrase, "<u4").tolist()), 0)
-        if phrases:
+        # A phrase is packed into one number, 16 bits per word.
+        for phrase in np.unique(phrases).astype(">i8").view(">u2").reshape(-1, PHRASE).tolist():
+            self.automaton.add_word(tuple(phrase), 0)
+        if len(phrases):
             self.automaton.make_automaton()
-        sizes = np.fromiter(map(len, windows), np.int64, len(windows))
-        keys = np.concatenate([*windows, np.zeros(0, np.int64)]).view(np.uint64)
+        keys = windows.view(np.uint64)
         order = np.argsort(keys)
-        self.keys, self.owners = keys[order], np.repeat(owners, sizes)[order]
+        self.keys, self.owners = keys[order], owners[order]
 
     def covered(self, chunk: WordChunk, ids: np.ndarray) -> np.ndarray:
         """Marks the words of a chunk that lie in a window which a document with a smaller id has too."""
@@ -140,24 +155,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     n_shards = max(1, math.ceil(n_chars / shard_chars))
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    filed = _file_windows(rows.where("id is not null"), window, full=False)
-    several = (filed.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-               .where("low < high").select("phrase"))
-    recurring = staged(filed.join(several, "phrase", "left_semi"), "recurring-phrases")
-    # Different windows can share a code, so all windows under the phrases left are filed again by full hash.
-    likely = staged(_shared_windows(recurring).select("phrase").distinct(), "likely-phrases")
-    holders = staged(recurring.join(likely, "phrase", "left_semi").select("id").distinct(), "likely-documents")
-    hashed = _file_windows(rows.join(holders, "id", "left_semi"), window, full=True).join(likely, "phrase", "left_semi")
-    # One document has few windows under one phrase, however often the phrase recurs.
-    owners = _shared_windows(hashed).groupBy("phrase", "owner").agg(F.collect_list("code").alias("windows"))
-    wanted = recurring.select("phrase", shard.alias("shard")).distinct().join(owners, "phrase")
+    # Rows without an id have no windows to compare; they go to any shard.
+    dealt = rows.withColumn("shard", F.when(F.col("id").isNull(), F.pmod(F.xxhash64("text"), F.lit(n_shards)))
+                            .otherwise(shard)).groupBy("shard")
+    filed = _file_cores(rows.where("id is not null"), window)
+    several = (filed.groupBy("core").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+               .where("low < high").select("core"))
+    likely = filed.join(several, "core", "left_semi").select(shard.alias("shard"), "core").distinct()
+
+    def gather(key: tuple[pa.Scalar, ...], texts: pa.Table, found: pa.Table) -> pa.Table:
+        windows = _gather_windows(texts, found.column("core").to_numpy(), window)
+        return windows.append_column("shard", pa.array([key[0].as_py()] * len(windows), pa.int64()))
+
+    gathered = dealt.cogroup(likely.groupBy("shard")).applyInArrow(
+        gather, "code long, phrase long, low long, high long, shard long")
+    # A window has one row per shard at most, however many documents repeat it.
+    wanted = (gathered.withColumn("owner", F.min("low").over(Window.partitionBy("code"))).where("owner < high")
+              .select("shard", "phrase", "code", "owner"))
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
-    def clean(texts: pa.Table, phrases: pa.Table) -> pa.Table:
-        lists = phrases.column("windows").combine_chunks() if phrases.num_rows else pa.array([], pa.list_(pa.int64()))
-        flat, cuts = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(lists.value_lengths().to_pylist())])
-        finder = RepeatFinder(phrases.column("phrase").to_pylist(), phrases.column("owner").to_numpy(),
-                              [flat[a:b] for a, b in zip(cuts[:-1], cuts[1:])], window)
+    def clean(texts: pa.Table, found: pa.Table) -> pa.Table:
+        finder = RepeatFinder(*(found.column(c).to_numpy() for c in ("phrase", "code", "owner")), window)
         out = []
         for batch in texts.combine_chunks().to_batches():
             ids = batch.column("id").fill_null(-2**63).to_numpy()
@@ -169,9 +187,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                                      pa.array(removed), pa.array(kept_texts(chunk, ~gone), pa.string())], schema=schema))
         return pa.concat_tables(out) if out else schema.empty_table()
 
-    # Rows without an id need no phrases; they go to any shard.
-    dealt = rows.withColumn("shard", F.when(F.col("id").isNull(), F.pmod(F.xxhash64("text"), F.lit(n_shards))).otherwise(shard))
-    return dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(
+    return dealt.cogroup(wanted.groupBy("shard")).applyInArrow(
         clean, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
 
 

@@ -86,6 +86,24 @@ def test_different_passages_with_equal_short_codes_stay(spark):
     assert repeated_passages.remove_repeated_passages(docs).where("n_removed > 0").count() == 0
 
 
+def test_passages_that_repeat_their_own_words(spark):
+    """Texts of few different words, in which a window holds its smallest phrase several times."""
+    rnd = random.Random(8)
+    base = [rnd.choice("ab") for _ in range(400)]
+    texts = [" ".join(w) for w in (base, ["a"] * 90, base[120:260], ["b"] + ["a"] * 60, base[:49], ["a", "b"] * 40,
+                                   ["b", "a"] * 26 + base[300:])]
+    owner, want = {}, {}
+    for i, text in enumerate(texts):
+        found, gone = text.split(), set()
+        for a in range(len(found) - 49):
+            if owner.setdefault(tuple(found[a:a + 50]), i) < i:
+                gone |= set(range(a, a + 50))
+        want[i] = len(gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = repeated_passages.remove_repeated_passages(docs, shard_chars=200)
+    assert {r["doc_id"]: r["n_removed"] for r in cleaned.collect()} == want
+
+
 def test_near_duplicates(docs, empty, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
