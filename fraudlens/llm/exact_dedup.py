@@ -26,9 +26,9 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Texts are equal when they match after white space is deleted; null and
     empty texts are equal. Of equal texts the row with the most characters in
-    its original text stays, then the smallest id. Ids are integers that name
-    one document each: rows that repeat an id and its text are kept or dropped
-    together. A row without an id counts as larger than any other and keeps
+    its original text stays, then the smallest id. Ids are integers. Rows that
+    repeat an id and its text are kept or dropped together; rows that repeat an
+    id with another text are judged apart. A row without an id counts as larger than any other and keeps
     its place: it is listed, but never dropped.
     """
     bare = without_white_space(F.col(text_col))
@@ -51,16 +51,18 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the rows that copy another one's text; columns unchanged."""
-    dropped = equal_texts(docs, id_col, text_col).where("id != keep_id").select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    dropped = equal_texts(docs, id_col, text_col).where("id != keep_id").select("id", "text_sha256").alias("dropped")
+    # The digest tells apart the texts of an id that occurs with several.
+    same_text = F.sha2(without_white_space(F.col(f"docs.{text_col}")), 256) == F.col("dropped.text_sha256")
+    return docs.alias("docs").join(dropped, (F.col(f"docs.{id_col}") == F.col("dropped.id")) & same_text, "left_anti")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the row that stays for its text, the number of equal texts and the text's digest."""
     docs = read_table(spark, root, "documents")
-    copies = equal_texts(docs).select(F.col("id").alias("doc_id"), "keep_id", "group_size").dropDuplicates(["doc_id"])
+    copies = equal_texts(docs).select("text_sha256", "keep_id", "group_size").distinct()
     every = docs.select("doc_id", F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
     keep = F.coalesce("keep_id", "doc_id")
-    return every.join(copies, "doc_id", "left").select(
+    return every.join(copies, "text_sha256", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("doc_id") == keep).alias("kept"), "text_sha256")
+        (F.col("doc_id").isNull() | (F.col("doc_id") == keep)).alias("kept"), "text_sha256")

@@ -320,9 +320,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
     Texts are lower-cased (A-Z) and split at ASCII white space. Two documents
     are linked when the Jaccard similarity of their sets of ``size``-word
     shingles reaches ``similarity``; links join to components. Null and empty
-    texts have no shingles and stay alone. Ids name one document each; rows
-    that repeat an id belong to one document, and rows without an id stay
-    alone, with a null component. A pair at the threshold is found with a
+    texts have no shingles and stay alone. Rows that repeat an id belong to
+    one document, which has the links of all their texts; rows without an id
+    stay alone, with a null component. A pair at the threshold is found with a
     probability above 0.999.
     """
     spark = docs.sparkSession
@@ -330,8 +330,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
     signed = staged(_sign(rows, size), "signatures")
     # Equal sets are one node, however many documents have them.
     sets = staged(signed.where("n_shingles > 0 and id is not null").groupBy("set_key")
-                  .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")])
-                  .dropDuplicates(["id"]), "shingle-sets")
+                  .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")]), "shingle-sets")
     nodes = sets.withColumn("component", F.col("id"))
     texts = rows.where("id is not null")
     links = spark.createDataFrame([], "a long, b long")
@@ -342,6 +341,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
         return every, (sets.join(components, F.col("id") == F.col("node"), "left")
                        .select(*sets.columns, F.coalesce("component", "id").alias("component")))
 
+    # An id that occurs with different texts connects their sets from the start.
+    filled = signed.where("n_shingles > 0 and id is not null").select("id", "set_key")
+    several = filled.groupBy("id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
+    shared = staged(filled.join(several.select("id"), "id").join(sets.select("set_key", F.col("id").alias("b")), "set_key")
+                    .where("id != b").select(F.col("id").alias("a"), "b").distinct(), "near-links")
+    if not shared.isEmpty():
+        links, nodes = with_links(shared)
     # Most sets find their component through the partner that looks best ...
     tested, linked = 1, 1
     while linked and 4 * linked >= 3 * tested:
@@ -354,10 +360,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_
     members = staged(_alike_sets(nodes, similarity), "near-regions")
     if not members.isEmpty():
         links, nodes = with_links(staged(_region_links(members, texts, size, similarity), "near-links"))
-    keys = sets.join(nodes.select("id", "component"), "id").select("set_key", "component")
-    return (signed.join(keys, "set_key", "left")
+    return (signed.join(nodes.select("set_key", "component"), "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id")))
+                    F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.coalesce("component", "id"))
+                    .otherwise(F.col("id")).alias("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,29 @@ def test_equal_texts(docs, empty, texts):
     assert exact_dedup.equal_texts(empty).count() == 0
 
 
+def test_ids_that_occur_with_different_texts(spark, tmp_path):
+    """Each text of a repeated id keeps its own copies; for near copies, the texts of one id are one document."""
+    rnd = random.Random(4)
+    a, b, c = (" ".join(str(rnd.random()) for _ in range(60)) for _ in range(3))
+    rows = [(5, a), (5, b), (8, a), (9, b), (3, b), (11, c), (12, c + " more"), (None, a), (20, a), (20, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {(r["doc_id"], r["text_sha256"]): (r["keep_id"], r["group_size"], r["kept"])
+             for r in exact_dedup.document_copies(spark, str(tmp_path)).collect()}
+    sha = lambda t: hashlib.sha256(t.replace(" ", "").encode()).hexdigest()
+    assert found == {(5, sha(a)): (5, 4, True), (8, sha(a)): (5, 4, False), (20, sha(a)): (5, 4, False),
+                     (None, sha(a)): (5, 4, True), (5, sha(b)): (3, 3, False), (9, sha(b)): (3, 3, False),
+                     (3, sha(b)): (3, 3, True), (11, sha(c)): (11, 2, True), (20, sha(c)): (11, 2, False),
+                     (12, sha(c + "more")): (12, 1, True)}
+    kept = {(r["doc_id"], r["text"]) for r in exact_dedup.drop_copies(docs).collect()}
+    assert kept == {(5, a), (None, a), (3, b), (11, c), (12, c + " more")}
+    near = near_dedup.near_duplicates(docs)
+    assert near.count() == len(rows)
+    # 20 connects the texts a and c, 5 connects a and b.
+    assert {(r["doc_id"], r["component_id"]) for r in near.collect()} == {
+        (i, 3) for i in (3, 5, 8, 9, 11, 12, 20)} | {(None, None)}
+
+
 def test_repeated_passages(docs, empty, texts):
     owner, want = {}, {}
     for i, t in enumerate(texts):
