@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fraudlens.operators import clean
+from fraudlens.plans.account_state import classify_delta_keys
 
 R = dt.date(2024, 6, 1)
 D1, D2, D3 = (dt.date(2024, 5, d) for d in (1, 2, 3))
@@ -28,3 +29,7 @@ def test_replays_are_found_without_moving_all_columns(spark):
     late = clean.drop_replays(df, columns=["id", "load_date"], since=D2)
     assert sorted(map(tuple, late.collect())) == [("a", D2), ("b", D3)]
     assert sorted(map(tuple, clean.drop_replays(df, since=D2).collect())) == [("a", None, "x", D2), ("b", "y", "z", D3)]
+
+
+def test_key_classes_move_no_column_but_the_token(spark, sf001):
+    assert "merchant_name" not in _exchanges(classify_delta_keys(spark, sf001, R))
