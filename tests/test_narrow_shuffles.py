@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fraudlens.operators import clean
+from fraudlens.plans import account_state
 from fraudlens.plans.account_state import classify_delta_keys
 
 R = dt.date(2024, 6, 1)
@@ -33,3 +34,12 @@ def test_replays_are_found_without_moving_all_columns(spark):
 
 def test_key_classes_move_no_column_but_the_token(spark, sf001):
     assert "merchant_name" not in _exchanges(classify_delta_keys(spark, sf001, R))
+
+
+def test_missed_load_days_are_read_from_the_feed_at_once(spark, sf001, tmp_path, monkeypatch):
+    reads, make = [], account_state.lifetime_state
+    monkeypatch.setattr(account_state, "lifetime_state", lambda *a, **k: reads.append(a) or make(*a, **k))
+    rolled = account_state.account_state_backfill(spark, sf001, R, R - dt.timedelta(days=4), str(tmp_path / "state"))
+    assert len(reads) == 2
+    direct = account_state.account_lifetime_stats(spark, sf001, R)
+    assert sorted(map(tuple, rolled.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
