@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fraudlens.operators import clean
-from fraudlens.plans import account_state
+from fraudlens.plans import account_state, snapshots
 from fraudlens.plans.account_state import classify_delta_keys
 
 R = dt.date(2024, 6, 1)
@@ -43,3 +45,14 @@ def test_missed_load_days_are_read_from_the_feed_at_once(spark, sf001, tmp_path,
     assert len(reads) == 2
     direct = account_state.account_lifetime_stats(spark, sf001, R)
     assert sorted(map(tuple, rolled.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_rows_of_a_card_lie_together(spark, sf01):
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")
+    try:
+        rows = snapshots.feature_auths(spark, sf01, R).withColumn("file", F.input_file_name())
+        assert rows.select("file").distinct().count() > 1
+        assert rows.groupBy("card_token").agg(F.countDistinct("file").alias("n")).where("n > 1").count() == 0
+    finally:
+        spark.conf.set(merged, "true")
