@@ -56,3 +56,16 @@ def test_rows_of_a_card_lie_together(spark, sf01):
         assert rows.groupBy("card_token").agg(F.countDistinct("file").alias("n")).where("n > 1").count() == 0
     finally:
         spark.conf.set(merged, "true")
+
+
+def test_snapshots_join_few_blocks_in_a_stage(spark, sf001):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(size, "-1")
+    try:
+        for snapshot in (snapshots.account_bootstrap_snapshot, snapshots.daily_account_snapshot):
+            # Left joins to the account list follow each other without an exchange; each is one level deeper.
+            lines = _plan(snapshot(spark, sf001, R)).splitlines()
+            joins = [line for line in lines if "SortMergeJoin [family_id" in line and "LeftOuter" in line]
+            assert 0 < len(joins) <= 10
+    finally:
+        spark.conf.unset(size)
