@@ -28,33 +28,38 @@ FOLDED = np.where((np.arange(256) >= 0x80) | ((LOWER >= 0x61) & (LOWER <= 0x7A))
 
 
 @dataclass
-class WordFeatures:
-    """Feature numbers of the words of some texts: ``grams`` per byte, ``lexicon`` per word."""
+class FoldedWords:
+    """Words of some texts: word i has the bytes [starts[i], ends[i]) of ``folded``; text r the words from first[r] on."""
 
+    folded: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
-    grams: list[np.ndarray]
-    lexicon: np.ndarray
 
 
-def word_features(data: np.ndarray, offsets: np.ndarray) -> WordFeatures:
-    """Features of all words; texts are kept apart, so they do not depend on their neighbours."""
-    folded = np.insert(FOLDED[data], offsets, 0x20)
-    offsets = offsets + np.arange(len(offsets))
+def fold_words(data: np.ndarray, offsets: np.ndarray) -> FoldedWords:
+    """Words of all texts; texts are kept apart, and three separators follow the last one."""
+    folded = np.append(np.insert(FOLDED[data], offsets, 0x20), np.full(3, 0x20, np.uint8))
     inside = folded != 0x20
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    wide = np.concatenate([folded, np.full(4, 0x20, np.uint8)]).astype(np.uint32)
-    grams, n = [], len(folded)
+    return FoldedWords(folded, starts, ends, np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
+def gram_numbers(near: list[np.ndarray]) -> list[np.ndarray]:
+    """Feature numbers of the n-grams of some places, for each size; ``near[i]`` has the i-th byte of every n-gram."""
+    grams = []
     for size in GRAMS:
-        value = np.full(n, size * 0x1F35, np.uint32)
-        for i in range(size):
-            # The n-gram of a place starts one byte before it.
-            value = (value ^ np.concatenate([wide[:1], wide[:-1]])[i:i + n]) * np.uint32(0x01000193)
+        value = np.full(len(near[0]), size * 0x1F35, np.uint32)
+        for part in near[:size]:
+            value = (value ^ part) * np.uint32(0x01000193)
         grams.append(((value * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)).astype(np.int32))
-    lexicon = (span_hashes(folded.astype(np.uint64), starts, ends) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    return WordFeatures(starts, ends, np.searchsorted(starts, offsets), grams, lexicon)
+    return grams
+
+
+def lexicon_numbers(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Feature numbers of whole words."""
+    return (span_hashes(folded.astype(np.uint64), starts, ends) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def forward_backward(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray,
@@ -91,14 +96,18 @@ class LanguageModel:
     lexicon: np.ndarray
     transitions: np.ndarray
 
-    def emissions(self, words: WordFeatures) -> np.ndarray:
+    def emissions(self, words: FoldedWords) -> np.ndarray:
         """Score of every word and language: mean over its bytes' n-grams plus the lexicon's."""
-        places = np.zeros((len(words.grams[0]) + 1, len(self.languages)), np.float32)
-        for size, grams in enumerate(words.grams):
+        n = len(words.folded) - 3
+        # The n-gram of a place starts one byte before it.
+        before = np.concatenate([words.folded[:1], words.folded[:-1]])
+        places = np.zeros((n + 1, len(self.languages)), np.float32)
+        for size, grams in enumerate(gram_numbers([before[i:i + n] for i in range(max(GRAMS))])):
             places[:-1] += self.weights[size][grams]
         edges = np.stack([words.starts, words.ends], axis=1).ravel()
         sums = np.add.reduceat(places, edges, axis=0)[::2] if len(edges) else places[:0]
-        return sums / np.maximum(1, words.ends - words.starts)[:, None] + self.lexicon[words.lexicon]
+        return (sums / np.maximum(1, words.ends - words.starts)[:, None]
+                + self.lexicon[lexicon_numbers(words.folded, words.starts, words.ends)])
 
     def predict(self, column: pa.Array) -> tuple[list[str], list[float]]:
         """Language and mean word probability of each text."""
@@ -106,7 +115,7 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(column), [0.0] * len(column)
         for row, data, offsets in byte_chunks(column, 1 << 20):
-            words = word_features(data, offsets)
+            words = fold_words(data, offsets)
             lengths = np.diff(words.first)
             chance = forward_backward(self.emissions(words), self.transitions, lengths, words.first[:-1])
             sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(chance, axis=0, dtype=np.float64)])
@@ -131,6 +140,8 @@ def train(texts: list[str], labels: list[str], steps: int = 400, batch: int = 64
 
     A chain switches to another text, often of another language, after 8 to 48
     words, so that the transitions are learned for code-switched text too.
+    Features are made for the words of a step only, since those of all texts
+    would take many times the memory of the texts.
     """
     languages = sorted(set(labels))
     n = len(languages)
@@ -139,7 +150,7 @@ def train(texts: list[str], labels: list[str], steps: int = 400, batch: int = 64
     if not texts:
         return model
     _, data, offsets = next(byte_chunks(pa.array(texts, pa.large_string()), 1 << 40))
-    words = word_features(data, offsets)
+    words = fold_words(data, offsets)
     label_of = np.array([languages.index(label) for label in labels])
     filled = np.flatnonzero(np.diff(words.first) > 0)
     if n < 2 or not len(filled):
@@ -164,18 +175,20 @@ def train(texts: list[str], labels: list[str], steps: int = 400, batch: int = 64
         sizes = (words.ends - words.starts)[at]
         places = np.repeat(words.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         owner = np.repeat(np.arange(len(at)), sizes)
-        scores = model.lexicon[words.lexicon[at]].astype(np.float64)
         edges = np.cumsum(sizes) - sizes
-        for size, grams in enumerate(words.grams):
-            scores += np.add.reduceat(model.weights[size][grams[places]], edges, axis=0) / sizes[:, None]
+        every_gram = gram_numbers([words.folded[places - 1 + i] for i in range(max(GRAMS))])
+        lexicon = lexicon_numbers(words.folded[places], edges, edges + sizes)
+        scores = model.lexicon[lexicon].astype(np.float64)
+        for size, grams in enumerate(every_gram):
+            scores += np.add.reduceat(model.weights[size][grams], edges, axis=0) / sizes[:, None]
         chance = forward_backward(scores, model.transitions, lengths, heads)
         slope = chance.copy()
         slope[np.arange(len(at)), goal] -= 1
         slope /= batch
         share = (slope / sizes[:, None])[owner]
-        for size, grams in enumerate(words.grams):
-            _adagrad(model.weights[size], squares[0][size], grams[places], share, rate)
-        _adagrad(model.lexicon, squares[1], words.lexicon[at], slope, rate)
+        for size, grams in enumerate(every_gram):
+            _adagrad(model.weights[size], squares[0][size], grams, share, rate)
+        _adagrad(model.lexicon, squares[1], lexicon, slope, rate)
         # Expected minus seen transitions, with the pair chance from the two neighbours' own.
         inner = np.flatnonzero(np.arange(len(at)) % length > 0)
         joint = chance[inner - 1][:, :, None] * chance[inner][:, None, :] * np.exp(model.transitions)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -288,3 +289,14 @@ def test_languages_without_anything_to_learn(spark):
     for rows in (docs, docs.limit(0)):
         found = language_id.identify_languages(docs, language_id.fit_languages(rows))
         assert {(r["lang_pred"], r["score"]) for r in found.collect()} == {("und", 0.0)}
+
+
+def test_learning_languages_takes_little_more_memory_than_the_texts():
+    # Made up for the test: long texts of two invented languages.
+    texts = ["lorem ipsum dolor " * 60_000, "tik tak tok " * 90_000]
+    tracemalloc.start()
+    model = language_id.train(texts, ["a", "b"], steps=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * sum(map(len, texts))
+    assert model.predict(pa.array(["dolor lorem", "tok tik"]))[0] == ["a", "b"]
