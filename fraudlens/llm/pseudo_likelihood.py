@@ -27,6 +27,7 @@ GROUP = 32
 RARE = 63
 WINDOW = (-2, -1, 1, 2)
 STEP = 4096
+COMMON_WORDS = 1 << 18
 
 
 @dataclass
@@ -233,15 +234,43 @@ def fit_network(docs: DataFrame, text_col: str = "text", frequent_words: int = 9
     return vocabulary, network, counts
 
 
+def _log_counts(hashes: np.ndarray, words: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Logarithm of each word's count by sorted ``words``; 0 for words that are not there."""
+    if not len(words):
+        return np.zeros(len(hashes))
+    place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[place] == hashes, logs[place], 0)
+
+
+def common_words(counts: DataFrame, vocabulary: Vocabulary, at_most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted words with shared codes and the logarithms of their counts, for all that occur ``least`` times; and ``least``.
+
+    That is the lowest power of two, from 2 on, that no more than ``at_most`` words reach.
+    """
+    least, total = 1 << 62, 0
+    for row in counts.where("n > 1").groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect():
+        total += row["count"]
+        if total > at_most:
+            break
+        least = 1 << (row["bits"] - 1)
+    found = counts.where(F.col("n") >= least).select("word", "n").toArrow()
+    words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(words)
+    order = order[vocabulary.is_shared(vocabulary.codes(words[order]))]
+    return words[order], np.log(n[order]), least
+
+
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, counts: DataFrame, text_col: str = "text",
-                shard_chars: int = 8_000_000) -> DataFrame:
+                shard_chars: int = 8_000_000, common_limit: int = COMMON_WORDS) -> DataFrame:
     """Add n_words and log_likelihood, the sum over all words of a whole text; 0 for a null or empty text.
 
     A word with a shared code has its code's probability times its share of
-    the code's occurrences in ``counts``. Texts are dealt into shards, and each
-    shard only receives the counts of its own words.
+    the code's occurrences in ``counts``. Every task knows the counts of the
+    most common words, ``common_limit`` at most. Texts are dealt into shards, and each shard only
+    receives the counts of its own other words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    *common, least = common_words(counts, vocabulary, common_limit)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network, common))
     n_chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     dealt = docs.withColumn("_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(max(1, math.ceil(n_chars / shard_chars)))))
     kept = [f for f in docs.schema if f.name.lower() not in ("n_words", "log_likelihood")]
@@ -253,6 +282,8 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork,
                 words, of = chunk.hashes(lower=True), shards[chunk.row + chunk.rows_of_words()]
                 rare = shared.value[0].is_shared(shared.value[0].codes(words))
                 words, of = words[rare], of[rare]
+                rare = _log_counts(words, *shared.value[2]) == 0
+                words, of = words[rare], of[rare]
                 order = np.lexsort((words, of))
                 words, of = words[order], of[order]
                 new = np.ones(len(words), bool)
@@ -265,12 +296,9 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork,
         sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
         for column in texts.column(text_col).chunks:
             for around, codes, first, hashes in _windows(column, shared.value[0]):
-                chance = [shared.value[1].log_chance(around[i:i + 4 * STEP], codes[i:i + 4 * STEP])
-                          for i in range(0, len(codes), 4 * STEP)]
+                chance = [shared.value[1].log_chance(around[i:i + STEP], codes[i:i + STEP]) for i in range(0, len(codes), STEP)]
                 each = np.concatenate(chance or [[]]).astype(np.float64) - shared.value[0].log_totals[codes]
-                if len(words):
-                    place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-                    each += np.where(words[place] == hashes, logs[place], 0)
+                each += _log_counts(hashes, *shared.value[2]) + _log_counts(hashes, words, logs)
                 total = np.concatenate([[0.0], np.cumsum(each)])
                 sizes.append(np.diff(first))
                 sums.append(np.diff(total[first]))
@@ -279,7 +307,7 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork,
 
     # A word that occurs once counts as much as one never seen, so its count is not needed.
     known = (dealt.select("_shard", text_col).mapInArrow(rare_words, "_shard long, word long")
-             .join(counts.where("n > 1"), "word").select("_shard", "word", "n"))
+             .join(counts.where((F.col("n") > 1) & (F.col("n") < least)), "word").select("_shard", "word", "n"))
     fields = T.StructType(kept + list(T._parse_datatype_string("n_words long, log_likelihood double")))
     return dealt.groupBy("_shard").cogroup(known.groupBy("_shard")).applyInArrow(score, fields)
 

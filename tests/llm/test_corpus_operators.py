@@ -300,3 +300,16 @@ def test_learning_languages_takes_little_more_memory_than_the_texts():
     tracemalloc.stop()
     assert peak < 40 * sum(map(len, texts))
     assert model.predict(pa.array(["dolor lorem", "tok tik"]))[0] == ["a", "b"]
+
+
+def test_counts_of_common_words_are_known_everywhere(spark):
+    # Made up for the test: word i occurs in every i-th text.
+    texts = [(n, " ".join(f"w{i}" for i in range(1, 60) if n % i == 0)) for n in range(1, 200)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    vocabulary, network, counts = pseudo_likelihood.fit_network(docs, frequent_words=5)
+    common, logs, least = pseudo_likelihood.common_words(counts, vocabulary, 20)
+    expected = {199 // i for i in range(6, 60) if 199 // i >= 16}
+    assert least == 16 and set(np.exp(logs).round().astype(int)) == expected and (common[1:] > common[:-1]).all()
+    scores = [{r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_texts(
+        docs, vocabulary, network, counts, common_limit=limit).collect()} for limit in (0, 20, 1000)]
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
