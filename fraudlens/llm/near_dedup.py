@@ -35,6 +35,8 @@ SORTED = 12
 BINS = 256
 MAX_REGION = 512
 COLUMNS = 8192
+# Hashing takes about 80 bytes per byte of text, so a worker does not hash whole batches at once.
+TEXT_BYTES = 1 << 20
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -82,7 +84,7 @@ def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _sign(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in word_chunks(batch.column("text")):
+            for chunk in word_chunks(batch.column("text"), max_bytes=TEXT_BYTES):
                 shingles, first = shingle_sets(chunk, size)
                 data, cuts = memoryview(shingles.tobytes()), (8 * first).tolist()
                 keys = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(cuts[:-1], cuts[1:])]
@@ -260,7 +262,7 @@ def _region_links(members: DataFrame, docs: DataFrame, size: int, similarity: fl
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in word_chunks(batch.column("text")):
+            for chunk in word_chunks(batch.column("text"), max_bytes=TEXT_BYTES):
                 shingles, first = shingle_sets(chunk, size)
                 data, cuts = memoryview(shingles.tobytes()), (8 * first).tolist()
                 yield pa.RecordBatch.from_arrays(
@@ -298,7 +300,7 @@ def _confirmed(links: DataFrame, docs: DataFrame, size: int, similarity: float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sets(column: pa.Array) -> Iterator[np.ndarray]:
-            for chunk in word_chunks(column):
+            for chunk in word_chunks(column, max_bytes=TEXT_BYTES):
                 shingles, first = shingle_sets(chunk, size)
                 yield from np.split(shingles, first[1:-1])
 

@@ -313,3 +313,19 @@ def test_counts_of_common_words_are_known_everywhere(spark):
     scores = [{r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_texts(
         docs, vocabulary, network, counts, common_limit=limit).collect()} for limit in (0, 20, 1000)]
     assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
+def test_signatures_take_memory_for_a_part_of_a_batch():
+    class OneBatch:
+        def mapInArrow(self, run, fields):
+            return sum(part.num_rows for part in run(iter([batch])))
+
+    # Made up for the test: 8 MB of random words.
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.getrandbits(28):x}" for _ in range(12_500)) for _ in range(80)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(80)), pa.array(texts)], ["id", "text"])
+    tracemalloc.start()
+    assert near_dedup._sign(OneBatch(), 3) == 80
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
